@@ -8,10 +8,26 @@ lazy DataFrames; nothing runs until they are written or collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldsales.operators import classify, current, monthly
+from fieldsales.operators import (
+    approx,
+    classify,
+    current,
+    distribution,
+    graph,
+    monthly,
+    quality,
+    relationships,
+    roster,
+    series,
+)
+from fieldsales.plans import report as report_plan
 from fieldsales.profiles import DASHBOARD, REPORT
+from fieldsales.session import work_dir
+from fieldsales.sources import master
 from fieldsales.sources.export import read_table
 from fieldsales.sources.load import load_order_lines as _load
 from fieldsales.sources.load import parse_order_dates as _parse_dates
@@ -157,3 +173,221 @@ def sales_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_vs_repeat_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.new_vs_repeat_series(monthly.monthly_report(current_lines(spark, tables_dir), DASHBOARD))
+
+
+# Month series
+
+
+def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.monthly_report(current_lines(spark, tables_dir), REPORT)
+
+
+def dense_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.dense_monthly_report(_monthly(spark, tables_dir))
+
+
+def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.month_over_month_growth(series.dense_monthly_report(_monthly(spark, tables_dir)))
+
+
+def rolling_three_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.rolling_three_month_sales(series.dense_monthly_report(_monthly(spark, tables_dir)))
+
+
+def year_over_year_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.year_over_year_sales(_monthly(spark, tables_dir))
+
+
+def new_business_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.new_business_share(_monthly(spark, tables_dir))
+
+
+def employee_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.employee_leaderboard(_monthly(spark, tables_dir))
+
+
+# Relationships
+
+
+def shop_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.shop_lifetime_summary(current_lines(spark, tables_dir))
+
+
+def days_to_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.days_to_second_order(current_lines(spark, tables_dir))
+
+
+def shop_buying_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.shop_buying_episodes(current_lines(spark, tables_dir))
+
+
+def reactivated_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.reactivated_shops(current_lines(spark, tables_dir))
+
+
+def lapsed_shops(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Pairs idle for over 90 days before ``as_of`` (default: the latest order date)."""
+    lines = current_lines(spark, tables_dir)
+    if as_of is None:
+        as_of = relationships.latest_order_date(lines)
+    return relationships.lapsed_shops(lines, as_of)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.cohort_retention(current_lines(spark, tables_dir))
+
+
+def shared_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.shared_shops(current_lines(spark, tables_dir))
+
+
+def company_new_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.company_new_shops(current_lines(spark, tables_dir))
+
+
+def top_shops_per_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return relationships.top_shops_per_employee(current_lines(spark, tables_dir))
+
+
+# Distributions
+
+
+def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.order_value_percentiles(current_lines(spark, tables_dir))
+
+
+def order_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.order_value_outliers(current_lines(spark, tables_dir))
+
+
+def basket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.basket_stats(current_lines(spark, tables_dir))
+
+
+def yearly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.yearly_rollup(current_lines(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distribution.late_arrivals(current_lines(spark, tables_dir))
+
+
+# Roster, targets and master data
+
+
+def employee_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster.employee_roster(current_lines(spark, tables_dir))
+
+
+def roster_has_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster.roster_has_orders(master.read_employees(spark, tables_dir), current_lines(spark, tables_dir))
+
+
+def unknown_employee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster.unknown_employee_lines(current_lines(spark, tables_dir), master.read_employees(spark, tables_dir))
+
+
+def territory_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster.territory_monthly_report(_monthly(spark, tables_dir), master.read_employees(spark, tables_dir))
+
+
+def current_sales_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster.current_sales_targets(master.read_sales_targets(spark, tables_dir))
+
+
+def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    targets = roster.current_sales_targets(master.read_sales_targets(spark, tables_dir))
+    return roster.target_attainment(targets, master.read_employees(spark, tables_dir), _monthly(spark, tables_dir))
+
+
+def unordered_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster.unordered_shops(master.read_shops(spark, tables_dir), current_lines(spark, tables_dir))
+
+
+def new_shops_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    new = monthly.new_shop_breakdown(current_lines(spark, tables_dir))
+    return roster.new_shops_by_channel(new, master.read_shops(spark, tables_dir))
+
+
+def manager_rollup_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work_dir(spark)
+    sales = monthly.kpi_totals(current_lines(spark, tables_dir), REPORT)
+    return roster.manager_rollup_sales(master.read_employees(spark, tables_dir), sales)
+
+
+# Quality
+
+
+def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_summary(export_rows(spark, tables_dir))
+
+
+def duplicate_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_line_audit(export_rows(spark, tables_dir))
+
+
+def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.name_variant_groups(current_lines(spark, tables_dir))
+
+
+def report_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = current_lines(spark, tables_dir)
+    return quality.report_consistency_check(
+        monthly.monthly_report(lines, REPORT),
+        monthly.monthly_report(lines, DASHBOARD),
+        classify.first_order_dates(lines),
+        monthly.new_shop_breakdown(lines),
+        monthly.repeat_shop_breakdown(lines, REPORT),
+    )
+
+
+# Estimates and samples
+
+
+def approx_monthly_active_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_shops(current_lines(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(current_lines(spark, tables_dir))
+
+
+def approx_top_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_shops(current_lines(spark, tables_dir))
+
+
+def audit_sample_lines(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 42) -> DataFrame:
+    return approx.audit_sample_lines(current_lines(spark, tables_dir), k=k, seed=seed)
+
+
+# Graph
+
+
+def employee_shop_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work_dir(spark)
+    return graph.employee_shop_components(current_lines(spark, tables_dir))
+
+
+# One-employee report and dashboard
+
+
+def _employee(lines: DataFrame, employee: str | None) -> str | None:
+    return employee if employee is not None else report_plan.first_listed_employee(lines)
+
+
+def employee_order_lines(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
+    """One employee's current lines (default: the first name the export lists)."""
+    lines = current_lines(spark, tables_dir)
+    return current.employee_order_lines(lines, _employee(lines, employee))
+
+
+def employee_sales_report(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
+    """The plain report's monthly table for one employee (default: the first listed)."""
+    lines = current_lines(spark, tables_dir)
+    return report_plan.employee_report(lines, _employee(lines, employee), REPORT).monthly
+
+
+def employee_sales_dashboard(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
+    """The dashboard's KPI row for one employee (default: the first listed)."""
+    lines = current_lines(spark, tables_dir)
+    return report_plan.employee_report(lines, _employee(lines, employee), DASHBOARD).kpis
