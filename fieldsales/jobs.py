@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldsales.operators import (
     approx,
@@ -24,13 +25,16 @@ from fieldsales.operators import (
     roster,
     series,
 )
+from fieldsales.plans import publish as publish_plan
+from fieldsales.plans import refresh as refresh_plan
 from fieldsales.plans import report as report_plan
 from fieldsales.profiles import DASHBOARD, REPORT
-from fieldsales.session import work_dir
+from fieldsales.session import scratch_path, work_dir
 from fieldsales.sources import master
 from fieldsales.sources.export import read_table
 from fieldsales.sources.load import load_order_lines as _load
 from fieldsales.sources.load import parse_order_dates as _parse_dates
+from fieldsales.streaming import export_stream
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,3 +395,69 @@ def employee_sales_dashboard(spark: SparkSession, tables_dir: str, employee: str
     """The dashboard's KPI row for one employee (default: the first listed)."""
     lines = current_lines(spark, tables_dir)
     return report_plan.employee_report(lines, _employee(lines, employee), DASHBOARD).kpis
+
+
+# Incremental loads, streams and publishing
+
+
+def _stream_run(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
+    base = scratch_path(spark, name)
+    stream = export_stream.read_export_stream(spark, tables_dir, file_glob="order_lines.parquet")
+    return stream, base
+
+
+def incremental_order_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the export into the clean-lines table and return that table."""
+    stream, base = _stream_run(spark, tables_dir, "incremental_order_load")
+    export_stream.start_incremental_load(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return export_stream.read_loaded_lines(spark, f"{base}/out")
+
+
+def _maintained(spark: SparkSession, tables_dir: str, table: refresh_plan.DerivedTable) -> DataFrame:
+    stream, base = _stream_run(spark, tables_dir, f"streaming_{table.name}")
+    export_stream.start_maintained_tables(
+        stream, f"{base}/store", f"{base}/checkpoint", [table]
+    ).awaitTermination()
+    return refresh_plan.read_current(spark, f"{base}/store", table.name)
+
+
+def streaming_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _maintained(spark, tables_dir, refresh_plan.MONTHLY_REPORT)
+
+
+def streaming_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _maintained(spark, tables_dir, refresh_plan.DAILY_SALES)
+
+
+def streaming_first_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _maintained(spark, tables_dir, refresh_plan.FIRST_ORDERS)
+
+
+def refresh_monthly_report(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Refresh a stored report from the export in landing-day batches; return the final report.
+
+    Rows are applied in ``batches`` consecutive ranges of landing time, as they
+    would arrive, and the stored report is refreshed after each.
+    """
+    rows = export_rows(spark, tables_dir)
+    store = scratch_path(spark, "refresh_monthly_report")
+    day = F.to_date("loaded_at")
+    bounds = rows.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if bounds["lo"] is None:
+        return monthly.monthly_report(current_lines(spark, tables_dir), REPORT)
+    span = (bounds["hi"] - bounds["lo"]).days + 1
+    for i in range(batches):
+        lo = bounds["lo"] + dt.timedelta(days=span * i // batches)
+        hi = bounds["lo"] + dt.timedelta(days=span * (i + 1) // batches)
+        batch = rows.where((day >= F.lit(lo)) & (day < F.lit(hi)))
+        refresh_plan.apply_batch(spark, store, batch, i, (refresh_plan.MONTHLY_REPORT,))
+    return refresh_plan.read_current(spark, store, refresh_plan.MONTHLY_REPORT.name)
+
+
+def publish_sales_reports(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, profile: str = "report"
+) -> DataFrame:
+    """Write every report table for all employees; return the published KPI table."""
+    target = out_dir or scratch_path(spark, "published_reports")
+    publish_plan.publish_sales_reports(current_lines(spark, tables_dir), target, profile)
+    return spark.read.parquet(f"{target}/kpis")
