@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fieldsales.columns import SUM_TYPE
 from fieldsales.functions.amounts import sum0
 from fieldsales.functions.dates import month_text
+from fieldsales.operators.classify import FIRST_DATES_CTE as _FIRST
 from fieldsales.operators.classify import PAIR, first_order_dates
+from fieldsales.operators.current import CURRENT_LINES_SQL as _CUR
 from fieldsales.operators.ranking import nearest_rank_percentiles
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -132,3 +134,84 @@ def late_arrivals(lines: DataFrame, late_days: int = 7, very_late_days: int = 35
         sum0(F.when(late, F.col("order_value"))).alias("late_value"),
         F.max("_delay").cast("int").alias("max_delay_days"),
     )
+
+
+# DuckDB SQL stating the same results, used in tests.
+_NEAREST_RANK_CTE = """,
+valued AS (SELECT * FROM current_lines WHERE employee IS NOT NULL AND order_value IS NOT NULL),
+ordered AS (
+    SELECT employee, order_value,
+           row_number() OVER (PARTITION BY employee ORDER BY order_value) AS pos,
+           count(*) OVER (PARTITION BY employee) AS n
+    FROM valued
+)
+"""
+
+ORDER_VALUE_PERCENTILES_SQL = _CUR + _NEAREST_RANK_CTE + """
+SELECT employee, max(n) AS n, min(order_value) AS min_value,
+       min(CASE WHEN pos = ceil(n * 0.5) THEN order_value END) AS p50,
+       min(CASE WHEN pos = ceil(n * 0.9) THEN order_value END) AS p90,
+       min(CASE WHEN pos = ceil(n * 0.99) THEN order_value END) AS p99,
+       max(order_value) AS max_value
+FROM ordered GROUP BY employee
+"""
+
+ORDER_VALUE_OUTLIERS_SQL = _CUR + """,
+valued AS (
+    SELECT * FROM current_lines WHERE employee IS NOT NULL AND shop IS NOT NULL AND order_value IS NOT NULL
+),
+ordered AS (
+    SELECT employee, shop, order_value,
+           row_number() OVER (PARTITION BY employee, shop ORDER BY order_value) AS pos,
+           count(*) OVER (PARTITION BY employee, shop) AS n
+    FROM valued
+),
+medians AS (
+    SELECT employee, shop, min(order_value) AS pair_median FROM ordered
+    WHERE n >= 5 AND pos = ceil(n / 2) GROUP BY ALL
+)
+SELECT v.line_id, v.employee, v.shop, v.order_value, m.pair_median,
+       v.order_value::DOUBLE / m.pair_median::DOUBLE AS ratio
+FROM valued v JOIN medians m USING (employee, shop)
+WHERE m.pair_median > 0 AND v.order_value > 10 * m.pair_median
+"""
+
+BASKET_STATS_SQL = _CUR + """
+SELECT employee, strftime(order_date, '%Y-%m') AS year_month, count(DISTINCT order_ref) AS orders,
+       count(*) AS lines, count(*)::DOUBLE / count(DISTINCT order_ref) AS lines_per_order,
+       coalesce(sum(order_value), 0) AS order_value,
+       coalesce(sum(order_value), 0)::DOUBLE / count(DISTINCT order_ref) AS value_per_order
+FROM current_lines
+WHERE employee IS NOT NULL AND order_date IS NOT NULL AND order_ref IS NOT NULL
+GROUP BY ALL
+"""
+
+YEARLY_ROLLUP_SQL = _CUR + _FIRST + """,
+dated AS (SELECT * FROM current_lines WHERE employee IS NOT NULL AND order_date IS NOT NULL),
+pair_firsts AS (
+    SELECT employee, shop, min(order_date) AS first_date FROM dated WHERE shop IS NOT NULL GROUP BY ALL
+),
+facts AS (
+    SELECT d.employee, year(d.order_date) AS year, d.shop, d.order_value,
+           (d.shop IS NOT NULL AND d.order_date = p.first_date
+            AND d.line_id = (SELECT min(x.line_id) FROM dated x
+                             WHERE x.employee = d.employee AND x.shop = d.shop AND x.order_date = p.first_date))
+             AS first_line
+    FROM dated d LEFT JOIN pair_firsts p ON p.employee = d.employee AND p.shop = d.shop
+)
+SELECT CASE WHEN grouping(employee) = 1 THEN 'all' WHEN grouping(year) = 1 THEN 'employee' ELSE 'employee_year' END
+         AS level,
+       employee, year::INTEGER AS year, coalesce(sum(order_value), 0) AS total_sales, count(*) AS line_count,
+       count(DISTINCT shop) AS active_shops, count(*) FILTER (WHERE first_line) AS new_pairs
+FROM facts GROUP BY GROUPING SETS ((employee, year), (employee), ())
+"""
+
+LATE_ARRIVALS_SQL = _CUR + """,
+delays AS (
+    SELECT *, (CAST(loaded_at AS DATE) - order_date) AS delay FROM current_lines WHERE order_date IS NOT NULL
+)
+SELECT strftime(order_date, '%Y-%m') AS year_month, count(*) AS lines,
+       count(*) FILTER (WHERE delay > 7) AS late_lines, count(*) FILTER (WHERE delay > 35) AS very_late_lines,
+       coalesce(sum(order_value) FILTER (WHERE delay > 7), 0) AS late_value, max(delay)::INTEGER AS max_delay_days
+FROM delays GROUP BY ALL
+"""

@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldsales.session import work_dir
+
 
 def running_totals(
     df: DataFrame,
@@ -33,10 +35,14 @@ def running_totals(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     w = (weight if weight is not None else F.lit(1)).cast("bigint")
+    work_dir(spark)
+    # Range boundaries come from a sample whose rows arrive in no fixed order,
+    # so the partition ids are materialised once and both uses below read them.
     ranged = (
         df.withColumn("_w", w)
         .repartitionByRange(n, *keys)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     local = Window.partitionBy("_part", *group_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

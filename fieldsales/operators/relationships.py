@@ -16,6 +16,8 @@ from fieldsales.columns import SUM_TYPE
 from fieldsales.functions.amounts import sum0
 from fieldsales.functions.dates import month_text
 from fieldsales.operators.classify import PAIR, first_order_dates, shop_days
+from fieldsales.operators.classify import FIRST_DATES_CTE as _FIRST
+from fieldsales.operators.current import CURRENT_LINES_SQL as _CUR
 
 
 def _named_days(lines: DataFrame, dated_only: bool = True) -> DataFrame:
@@ -205,3 +207,133 @@ def top_shops_per_employee(lines: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("shop_rank") <= k)
         .select("employee", "shop", "total_value", "line_count", "shop_rank")
     )
+
+
+# DuckDB SQL stating the same results, used in tests.
+
+_NAMED_CTE = """,
+named AS (SELECT * FROM current_lines WHERE employee IS NOT NULL AND shop IS NOT NULL),
+pair_days AS (SELECT DISTINCT employee, shop, order_date FROM named WHERE order_date IS NOT NULL),
+pair_month_values AS (
+    SELECT employee, shop, date_trunc('month', order_date) AS month, coalesce(sum(order_value), 0) AS month_value
+    FROM named WHERE order_date IS NOT NULL GROUP BY ALL
+)
+"""
+
+SHOP_LIFETIME_SUMMARY_SQL = _CUR + _FIRST + _NAMED_CTE + """
+SELECT n.employee, n.shop, min(n.order_date) AS first_order_date, max(n.order_date) AS last_order_date,
+       count(DISTINCT date_trunc('month', n.order_date)) AS active_months,
+       count(DISTINCT CASE WHEN date_trunc('month', n.order_date) > date_trunc('month', f.first_order_date)
+                           THEN date_trunc('month', n.order_date) END) AS repeat_months,
+       count(DISTINCT n.order_date) AS order_days, count(*) AS line_count,
+       coalesce(sum(n.order_value), 0) AS total_value
+FROM named n JOIN first_dates f USING (employee, shop)
+GROUP BY n.employee, n.shop
+"""
+
+DAYS_TO_SECOND_ORDER_SQL = _CUR + _FIRST + _NAMED_CTE + """
+SELECT f.employee, f.shop, f.first_order_date, s.second_order_date,
+       (s.second_order_date - f.first_order_date)::INTEGER AS days_between,
+       CASE WHEN s.second_order_date IS NOT NULL
+            THEN date_trunc('month', s.second_order_date) = date_trunc('month', f.first_order_date) END AS same_month
+FROM first_dates f
+LEFT JOIN (
+    SELECT d.employee, d.shop, min(d.order_date) AS second_order_date
+    FROM pair_days d JOIN first_dates f2 USING (employee, shop)
+    WHERE d.order_date > f2.first_order_date GROUP BY ALL
+) s USING (employee, shop)
+WHERE f.first_order_date IS NOT NULL
+"""
+
+SHOP_BUYING_EPISODES_SQL = _CUR + _FIRST + _NAMED_CTE + """,
+marked AS (
+    SELECT *, CASE WHEN lag(order_date) OVER w IS NULL OR order_date - lag(order_date) OVER w > 30
+                   THEN 1 ELSE 0 END AS start
+    FROM pair_days WINDOW w AS (PARTITION BY employee, shop ORDER BY order_date)
+),
+numbered AS (
+    SELECT *, sum(start) OVER (PARTITION BY employee, shop ORDER BY order_date)::INTEGER AS episode_no FROM marked
+)
+SELECT e.employee, e.shop, e.episode_no, min(e.order_date) AS start_date, max(e.order_date) AS end_date,
+       count(*) AS order_days, sum(v.day_value) AS total_value
+FROM numbered e JOIN (
+    SELECT employee, shop, order_date, coalesce(sum(order_value), 0) AS day_value
+    FROM named WHERE order_date IS NOT NULL GROUP BY ALL
+) v USING (employee, shop, order_date)
+GROUP BY e.employee, e.shop, e.episode_no
+"""
+
+REACTIVATED_SHOPS_SQL = _CUR + _FIRST + _NAMED_CTE + """,
+gaps AS (
+    SELECT *, lag(month) OVER (PARTITION BY employee, shop ORDER BY month) AS prev FROM pair_month_values
+)
+SELECT employee, shop, strftime(month, '%Y-%m') AS year_month, strftime(prev, '%Y-%m') AS previous_month,
+       (date_diff('month', prev, month) - 1)::INTEGER AS gap_months, month_value
+FROM gaps WHERE prev IS NOT NULL AND date_diff('month', prev, month) - 1 >= 3
+"""
+
+LAPSED_SHOPS_SQL = _CUR + _FIRST + _NAMED_CTE + """,
+as_of AS (SELECT max(order_date) AS d FROM current_lines)
+SELECT employee, shop, max(order_date) AS last_order_date,
+       ((SELECT d FROM as_of) - max(order_date))::INTEGER AS days_since,
+       coalesce(sum(order_value), 0) AS lifetime_value
+FROM named WHERE order_date <= (SELECT d FROM as_of)
+GROUP BY employee, shop
+HAVING (SELECT d FROM as_of) - max(order_date) > 90
+"""
+
+COHORT_RETENTION_SQL = _CUR + _FIRST + _NAMED_CTE + """,
+cohorts AS (
+    SELECT employee, shop, date_trunc('month', first_order_date) AS cohort FROM first_dates
+    WHERE first_order_date IS NOT NULL
+),
+last AS (SELECT date_trunc('month', max(order_date)) AS m FROM current_lines),
+sizes AS (SELECT cohort, count(*) AS cohort_pairs FROM cohorts GROUP BY cohort),
+grid AS (
+    SELECT cohort, cohort_pairs, unnest(generate_series(0, date_diff('month', cohort, (SELECT m FROM last)))) AS k
+    FROM sizes
+),
+active AS (
+    SELECT c.cohort, date_diff('month', c.cohort, p.month) AS k, count(*) AS active_pairs
+    FROM cohorts c JOIN pair_month_values p USING (employee, shop) GROUP BY ALL
+)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, g.k::INTEGER AS months_after, g.cohort_pairs,
+       coalesce(a.active_pairs, 0) AS active_pairs, coalesce(a.active_pairs, 0)::DOUBLE / g.cohort_pairs AS retention
+FROM grid g LEFT JOIN active a ON a.cohort = g.cohort AND a.k = g.k
+"""
+
+SHARED_SHOPS_SQL = _CUR + _FIRST + _NAMED_CTE + """
+SELECT shop, count(DISTINCT employee) AS employee_count,
+       count(DISTINCT CASE WHEN order_date IS NOT NULL THEN employee END) AS new_count,
+       count(*) AS line_count, coalesce(sum(order_value), 0) AS total_value, min(order_date) AS first_order_date
+FROM named GROUP BY shop HAVING count(DISTINCT employee) >= 2
+"""
+
+COMPANY_NEW_SHOPS_SQL = _CUR + _FIRST + _NAMED_CTE + """,
+company_first AS (SELECT shop, min(order_date) AS d FROM named GROUP BY shop HAVING min(order_date) IS NOT NULL),
+company AS (
+    SELECT strftime(c.d, '%Y-%m') AS year_month, count(DISTINCT c.shop) AS new_shops,
+           coalesce(sum(n.order_value), 0) AS new_order_value
+    FROM company_first c LEFT JOIN named n ON n.shop = c.shop AND n.order_date = c.d GROUP BY ALL
+),
+per_employee AS (
+    SELECT strftime(first_order_date, '%Y-%m') AS year_month, count(*) AS employee_new_shops
+    FROM first_dates WHERE first_order_date IS NOT NULL GROUP BY ALL
+)
+SELECT year_month, coalesce(c.new_shops, 0) AS new_shops, coalesce(c.new_order_value, 0) AS new_order_value,
+       coalesce(p.employee_new_shops, 0) AS employee_new_shops
+FROM company c FULL JOIN per_employee p USING (year_month)
+"""
+
+TOP_SHOPS_PER_EMPLOYEE_SQL = _CUR + _FIRST + _NAMED_CTE + """,
+pairs AS (
+    SELECT employee, shop, coalesce(sum(order_value), 0) AS total_value, count(*) AS line_count
+    FROM named GROUP BY ALL
+),
+ranked AS (
+    SELECT p.*, (1 + (SELECT count(*) FROM pairs o WHERE o.employee = p.employee AND o.total_value > p.total_value))
+                ::INTEGER AS shop_rank
+    FROM pairs p
+)
+SELECT employee, shop, total_value, line_count, shop_rank FROM ranked WHERE shop_rank <= 10
+"""

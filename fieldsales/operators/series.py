@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.columns import SUM_TYPE, UNDATED_LABEL
+from fieldsales.operators.monthly import _MONTHLY_BASE as _BASE
 
 
 def _month_start(label: str = "year_month") -> F.Column:
@@ -121,3 +122,78 @@ def employee_leaderboard(monthly: DataFrame) -> DataFrame:
         "new_order_value",
         F.rank().over(by_month.orderBy(F.desc("new_order_value"))).cast("int").alias("new_rank"),
     )
+
+
+# DuckDB SQL stating the same results from the reference monthly report, used in tests.
+
+_DENSE_CTE = """,
+spans AS (
+    SELECT employee, strptime(min(year_month) || '-01', '%Y-%m-%d') AS lo,
+           strptime(max(year_month) || '-01', '%Y-%m-%d') AS hi
+    FROM report GROUP BY employee
+),
+grid AS (
+    SELECT employee, strftime(m, '%Y-%m') AS year_month
+    FROM (SELECT employee, unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS m FROM spans)
+),
+dense AS (
+    SELECT g.employee, g.year_month,
+           coalesce(r.total_shops, 0)::BIGINT AS total_shops, coalesce(r.total_sales, 0) AS total_sales,
+           coalesce(r.repeated_shops, 0)::BIGINT AS repeated_shops, coalesce(r.new_shops, 0)::BIGINT AS new_shops,
+           coalesce(r.repeated_order_value, 0) AS repeated_order_value,
+           coalesce(r.new_order_value, 0) AS new_order_value,
+           r.employee IS NULL AS idle,
+           year(strptime(g.year_month || '-01', '%Y-%m-%d')) * 12
+             + month(strptime(g.year_month || '-01', '%Y-%m-%d')) AS idx
+    FROM grid g LEFT JOIN report r USING (employee, year_month)
+),
+indexed AS (
+    SELECT *, year(strptime(year_month || '-01', '%Y-%m-%d')) * 12
+              + month(strptime(year_month || '-01', '%Y-%m-%d')) AS idx
+    FROM report
+)
+"""
+
+DENSE_MONTHLY_REPORT_SQL = _BASE + _DENSE_CTE + """
+SELECT employee, year_month, total_shops, total_sales, repeated_shops, new_shops,
+       repeated_order_value, new_order_value, idle FROM dense
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = _BASE + _DENSE_CTE + """
+SELECT d.employee, d.year_month, d.total_sales, p.total_sales AS previous_sales,
+       d.total_sales - p.total_sales AS change,
+       CASE WHEN p.total_sales <> 0 THEN (d.total_sales - p.total_sales)::DOUBLE / p.total_sales::DOUBLE END AS growth
+FROM dense d LEFT JOIN dense p ON p.employee = d.employee AND p.idx = d.idx - 1
+"""
+
+ROLLING_THREE_MONTH_SALES_SQL = _BASE + _DENSE_CTE + """
+SELECT d.employee, d.year_month, count(*)::INTEGER AS months_in_window,
+       sum(w.total_sales) AS rolling_sales, sum(w.new_order_value) AS rolling_new_value,
+       sum(w.total_sales)::DOUBLE / count(*) AS rolling_avg_sales
+FROM dense d JOIN dense w ON w.employee = d.employee AND w.idx BETWEEN d.idx - 2 AND d.idx
+GROUP BY d.employee, d.year_month
+"""
+
+YEAR_OVER_YEAR_SALES_SQL = _BASE + _DENSE_CTE + """
+SELECT r.employee, r.year_month, r.total_sales, p.total_sales AS last_year_sales,
+       r.new_order_value, p.new_order_value AS last_year_new_value,
+       CASE WHEN p.total_sales <> 0 THEN (r.total_sales - p.total_sales)::DOUBLE / p.total_sales::DOUBLE END AS yoy_growth
+FROM indexed r LEFT JOIN indexed p ON p.employee = r.employee AND p.idx = r.idx - 12
+"""
+
+NEW_BUSINESS_SHARE_SQL = _BASE + """
+SELECT employee, year_month,
+       CASE WHEN total_sales <> 0 THEN new_order_value::DOUBLE / total_sales::DOUBLE END AS new_share,
+       CASE WHEN total_sales <> 0 THEN repeated_order_value::DOUBLE / total_sales::DOUBLE END AS repeat_share
+FROM report
+"""
+
+EMPLOYEE_LEADERBOARD_SQL = _BASE + """
+SELECT r.year_month, r.employee, r.total_sales,
+       (1 + (SELECT count(*) FROM report o WHERE o.year_month = r.year_month AND o.total_sales > r.total_sales))::INTEGER
+         AS sales_rank,
+       r.new_order_value,
+       (1 + (SELECT count(*) FROM report o
+             WHERE o.year_month = r.year_month AND o.new_order_value > r.new_order_value))::INTEGER AS new_rank
+FROM report r
+"""
