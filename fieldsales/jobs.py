@@ -19,6 +19,7 @@ from fieldsales.operators import (
     current,
     distribution,
     graph,
+    models,
     monthly,
     quality,
     relationships,
@@ -461,3 +462,20 @@ def publish_sales_reports(
     target = out_dir or scratch_path(spark, "published_reports")
     publish_plan.publish_sales_reports(current_lines(spark, tables_dir), target, profile)
     return spark.read.parquet(f"{target}/kpis")
+
+
+# Predictive views
+
+
+def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat-order scores of newly won pairs; the held-out AUC is logged."""
+    return models.repeat_purchase_model(current_lines(spark, tables_dir)).scores
+
+
+def shop_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn scores of pairs active in the latest months; the held-out AUC is logged."""
+    return models.shop_churn_model(current_lines(spark, tables_dir), master.read_shops(spark, tables_dir)).scores
+
+
+def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_sales_forecast(current_lines(spark, tables_dir))
