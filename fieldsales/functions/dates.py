@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldsales.columns import MAX_ORDER_DATE, MIN_ORDER_DATE, ORDER_DATE_PATTERN, UNDATED_LABEL
-from fieldsales.functions.text import clean_text
 
 
 def _col(c: Column | str) -> Column:
@@ -23,10 +22,15 @@ def parse_order_date(text: Column | str) -> Column:
     with the same range check.
     """
     text = _col(text)
-    cleaned = clean_text(text)
-    parsed = F.try_to_date(cleaned, "d-M-yyyy")
-    in_range = parsed.between(F.lit(MIN_ORDER_DATE), F.lit(MAX_ORDER_DATE))
-    return F.when(cleaned.rlike(ORDER_DATE_PATTERN) & in_range, parsed)
+    parsed = F.try_to_date(text, "d-M-yyyy")
+    # The pattern fixes a four-digit year, so the range is a text comparison
+    # except in the two edge years, where the parsed date is compared.
+    year = F.substring_index(text, "-", -1)
+    inner_years = (year > F.lit(f"{MIN_ORDER_DATE.year}")) & (year < F.lit(f"{MAX_ORDER_DATE.year}"))
+    edge_in_range = year.isin(f"{MIN_ORDER_DATE.year}", f"{MAX_ORDER_DATE.year}") & parsed.between(
+        F.lit(MIN_ORDER_DATE), F.lit(MAX_ORDER_DATE)
+    )
+    return F.when(text.rlike(ORDER_DATE_PATTERN) & (inner_years | edge_in_range), parsed)
 
 
 def valid_date(d: Column | str) -> Column:
