@@ -65,7 +65,7 @@ def has_orders(current: DataFrame, employee: str | None) -> bool:
 _TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 
 # DuckDB SQL stating the clean and current lines, shared as the opening CTEs of
-# the reference queries used in tests.
+# the SQL statements used in tests.
 CURRENT_LINES_SQL = f"""
 WITH cleaned AS (
     SELECT

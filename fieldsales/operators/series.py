@@ -124,7 +124,7 @@ def employee_leaderboard(monthly: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB SQL stating the same results from the reference monthly report, used in tests.
+# DuckDB SQL stating the same results from the SQL monthly report, used in tests.
 
 _DENSE_CTE = """,
 spans AS (

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL and golden rows."""
+"""Helpers for comparing Spark results with DuckDB SQL and golden rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against DuckDB reference SQL over the same Parquet tables.
+"""Each job against DuckDB SQL over the same Parquet tables.
 
 The SQL states each result independently of the Spark plan (aggregates joined
 on keys, per-row windows), on the sample tables and on the odd-rows tables
@@ -57,12 +57,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_sample(spark, small_tables, name):
+def test_matches_sql_on_sample(spark, small_tables, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, small_tables), small_tables, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name):
+def test_matches_sql_on_odd_rows(spark, odd_tables, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_tables), odd_tables, sql)
