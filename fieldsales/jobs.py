@@ -44,7 +44,7 @@ def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, merged current lines: the input of every report."""
-    return current.current_order_lines(_load(export_rows(spark, tables_dir)).lines)
+    return current.current_lines_from_export(export_rows(spark, tables_dir))
 
 
 # Loading and merging

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsales.columns import FILE_ORDER, MISSING_TOKENS
+from fieldsales.columns import FILE_ORDER, LINE_COLUMNS, MISSING_TOKENS
 from fieldsales.functions.dates import month_label, order_month
 
 
@@ -116,3 +116,20 @@ FROM current_lines
 PARSE_ORDER_DATES_SQL = CURRENT_LINES_SQL + """
 SELECT DISTINCT source_file, row_no, order_date_text, order_date FROM cleaned
 """
+
+
+def current_lines_from_export(raw: DataFrame) -> DataFrame:
+    """Current lines straight from raw export rows, typed after the merge.
+
+    Only the amount check is needed before merging (quarantined rows never
+    win); parsing names, dates and amounts happens after the shuffle by
+    line_id, so it runs on the surviving versions only and in parallel on
+    the shuffle's tasks however few input files there are.  Same result as
+    merging the output of the cleaning load.
+    """
+    from fieldsales.functions.amounts import amount_is_acceptable
+    from fieldsales.sources.load import clean_export_rows
+
+    accepted = raw.where(amount_is_acceptable("order_value"))
+    latest = current_order_lines(accepted)
+    return clean_export_rows(latest).select(*LINE_COLUMNS)
