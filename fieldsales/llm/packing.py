@@ -59,9 +59,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(np.frombuffer(words.encode(text), words.dtype), end_id).astype("<u4")
+            rows, texts = [], (text for of in words.batches(batch["text"]) for text in np.split(of[0], of[1][:-1]))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
+                ids = np.append(text, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((doc_id, start, len(piece), len(ids), piece.tobytes()))

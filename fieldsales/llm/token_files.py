@@ -49,27 +49,30 @@ def _encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], words.dtype).tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [words.encode(text) + end for text in batch["text"].to_pylist()]
-            sizes = np.array([len(x) // words.dtype.itemsize for x in ids], np.int64)
-            starts = start + np.cumsum(sizes) - sizes
-            start += int(sizes.sum())
-            columns = [pa.array(np.full(len(ids), part, np.int32)), batch["doc_id"], pa.array(starts), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "part_start", "ids"])
+            at = 0
+            for every, ends in words.batches(batch["text"]):
+                ids = [text.tobytes() + end for text in np.split(every, ends[:-1])]
+                sizes = np.diff(ends, prepend=0) + 1
+                starts = start + np.cumsum(sizes) - sizes
+                start += int(sizes.sum())
+                doc_ids, at = batch["doc_id"].slice(at, len(ids)), at + len(ids)
+                columns = [pa.array(np.full(len(ids), part, np.int32)), doc_ids, pa.array(starts), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "part_start", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     return ordered.drop("tie").mapInArrow(encode, ENCODED)
 
 
-def _symbol_counts(encoded: DataFrame, dtype: np.dtype, vocabulary: int) -> np.ndarray:
+def _symbol_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each id occurs in the corpus: one number for each id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            total += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), dtype), minlength=vocabulary)
+            total += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"), minlength=vocabulary)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 
@@ -79,18 +82,18 @@ def _symbol_counts(encoded: DataFrame, dtype: np.dtype, vocabulary: int) -> np.n
     return counts
 
 
-def _block(start: int, docs: list[tuple[int | None, bytes]], dtype: np.dtype, table: ans.Table) -> dict:
-    ids = np.frombuffer(b"".join(x for _, x in docs), dtype)
+def _block(start: int, docs: list[tuple[int | None, bytes]], table: ans.Table) -> dict:
+    ids = np.frombuffer(b"".join(x for _, x in docs), "<u4")
     words, states, places = ans.encode(ids, table)
     return {
         "start": start,
         "n_ids": len(ids),
         "doc_ids": [doc_id for doc_id, _ in docs],
-        "doc_tokens": [len(x) // dtype.itemsize for _, x in docs],
+        "doc_tokens": [len(x) // 4 for _, x in docs],
         "words": words.astype("<u4").tobytes(),
         "states": states.astype("<u8").tobytes(),
         "places": places.tolist(),
-        "checksums": [zlib.crc32(ids[i : i + SEGMENT_IDS].astype("<u4").tobytes()) for i in range(0, len(ids), SEGMENT_IDS)],
+        "checksums": [zlib.crc32(ids[i : i + SEGMENT_IDS].tobytes()) for i in range(0, len(ids), SEGMENT_IDS)],
     }
 
 
@@ -100,14 +103,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     ``end_id`` follows each document; a null or empty text is just that id.
     Null ids come first, repeated ones follow each other.  Other columns are ignored.
     """
-    spark, words = docs.sparkSession, encoder(tokenizer)
-    dtype, vocabulary = words.dtype, max(words.tokenizer.get_vocab_size(), end_id + 1)
+    spark, vocabulary = docs.sparkSession, max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
     encoded = stored(_encode_in_order(docs, tokenizer, end_id), "token-ids")
-    share = ans.shares(_symbol_counts(encoded, dtype, vocabulary))
+    share = ans.shares(_symbol_counts(encoded, vocabulary))
     spark.createDataFrame([(share.astype("<i8").tobytes(),)], "shares binary").coalesce(1).write.parquet(f"{path}/table")
 
     # One total for each task that encoded: where its first id lies in the corpus.
-    sizes = encoded.groupBy("part").agg(F.max(F.col("part_start") + F.octet_length("ids") / dtype.itemsize).cast("bigint").alias("n"))
+    sizes = encoded.groupBy("part").agg(F.max(F.col("part_start") + F.octet_length("ids") / 4).cast("bigint").alias("n"))
     before, total = {}, 0
     for row in sorted(sizes.collect()):
         before[row["part"]], total = total, total + row["n"]
@@ -119,13 +121,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             for part, doc_id, start, ids in zip(*(batch[c].to_pylist() for c in ("part", "doc_id", "part_start", "ids"))):
                 start += before[part]
                 if held and (size >= BLOCK_IDS or start != begin + size):
-                    yield pa.RecordBatch.from_pylist([_block(begin, held, dtype, table)], BLOCK_TYPES)
+                    yield pa.RecordBatch.from_pylist([_block(begin, held, table)], BLOCK_TYPES)
                     held, size = [], 0
                 begin = begin if held else start
                 held.append((doc_id, ids))
-                size += len(ids) // dtype.itemsize
+                size += len(ids) // 4
         if held:
-            yield pa.RecordBatch.from_pylist([_block(begin, held, dtype, table)], BLOCK_TYPES)
+            yield pa.RecordBatch.from_pylist([_block(begin, held, table)], BLOCK_TYPES)
 
     encoded.mapInArrow(blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 

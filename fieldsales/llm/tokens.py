@@ -1,18 +1,23 @@
-"""Token ids of whole texts with the ``tokenizers`` library, as a column."""
+"""Token ids of whole texts with the ``tokenizers`` library, in batches."""
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-#: Words kept with their ids in each Python worker; beyond it the worker starts a new cache.
-CACHED_WORDS = 400_000
+#: Words kept with their ids in each Python worker, about 250 bytes each; a full cache is emptied.
+CACHED_WORDS = 800_000
+#: Texts encoded together, so that a word is looked up once for all of them.
+TEXTS_AT_ONCE = 1000
 
 #: White space and the word after it.  The tokenizers used here never form a token across such a border.
 #: Unlike Python, they do not take the separators 1C to 1F for white space.
@@ -29,8 +34,7 @@ class WordEncoder:
 
     Gives the ids that encoding the whole text gives, for tokenizers that
     split at white space first.  Strings of special tokens in a text are
-    ordinary text.  Ids come as little-endian bytes, two bytes an id if the
-    vocabulary allows, else four (``dtype``).
+    ordinary text.
     """
 
     def __init__(self, path: str):
@@ -39,28 +43,55 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of one text; a null text has none."""
-        pieces = PIECE.findall(text or "")
+    def batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of texts in order: the 32-bit ids of all of them, and where each text's ids end."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield self.encode(texts.slice(at, TEXTS_AT_ONCE))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and where each text's ids end; a null text has none."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        pieces = pc.split_pattern(texts, " ")
+        counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
+        firsts = np.cumsum(counts) - counts
+        coded = pieces.flatten().dictionary_encode()
+        words, word = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        # Every piece has its space back but a text's first.
+        spoken = [" " + w for w in words]
+        spoken += [texts[i].as_py()[: len(words[word[first]])] for i, first in enumerate(firsts)]
+        word[firsts] = np.arange(len(words), len(spoken))
+        # A space within a longer run of white space is no border: such texts are cut by the pattern instead.
+        runs = np.flatnonzero(pc.match_substring_regex(texts, r"[\s\v\p{Z}\x{85}] (?:[\s\v\p{Z}\x{85}]|\z)|^ (?:[\s\v\p{Z}\x{85}]|\z)").to_numpy(zero_copy_only=False))
+        if len(runs):
+            kept = np.split(word, firsts[1:]) if len(firsts) > 1 else [word]
+            for i in runs.tolist():
+                own = PIECE.findall(texts[i].as_py())
+                kept[i] = np.arange(len(spoken), len(spoken) + len(own))
+                spoken += own
+            counts = np.array([len(k) for k in kept], np.int64)
+            word = np.concatenate(kept)
+        ids = self._ids(spoken)
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        begins, every = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+        size = sizes[word]
+        ends = np.cumsum(size)
+        result = every[np.repeat(begins[word] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        return result, np.append(0, ends)[np.cumsum(counts)]
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
         unknown = set(pieces).difference(self.known)
-        if unknown:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
-                unknown = set(pieces)
-            self._learn(unknown)
-        return b"".join(map(self.known.__getitem__, pieces))
-
-    def _learn(self, pieces: set[str]) -> None:
+        if len(self.known) + len(unknown) > CACHED_WORDS:
+            self.known, unknown = {}, set(pieces)
         # A letter and a following full stop or comma never share a token, so "word," needs only "word" and ",".
-        ending = [p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha()]
-        whole = list(pieces.difference(ending).union(p[:-1] for p in ending).union(".,").difference(self.known))
+        ending = [p for p in unknown if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
+        whole = list(unknown.difference(ending).union(p[:-1] for p in ending).union(".,").difference(self.known))
         for piece, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+            self.known[piece] = array("I", found.ids).tobytes()
         for piece in ending:
             self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
+        return [self.known[p] for p in pieces]
 
 
 @lru_cache(maxsize=4)
@@ -73,9 +104,10 @@ def token_count(path: str):
     """A function from a text column to its number of token ids (null text: 0)."""
 
     @F.pandas_udf("bigint")
-    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = encoder(path)
-        for batch in texts:
-            yield pd.Series([len(words.encode(text)) // words.dtype.itemsize for text in batch], dtype="int64")
+        for texts in batches:
+            ends = [np.diff(end, prepend=0) for _, end in words.batches(pa.array(texts, pa.string()))]
+            yield pd.Series(np.concatenate(ends) if ends else np.zeros(0, np.int64))
 
     return count

@@ -1,8 +1,10 @@
 import os
 import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,20 +15,28 @@ from tests.llm.rows import documents, odd_texts
 TOKENIZER = tokenizer_file("word_bpe_49k.json")
 
 
+@lru_cache
+def tokenizer(path):
+    found = Tokenizer.from_file(path)
+    found.encode_special_tokens = True
+    return found
+
+
 def whole_text_ids(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_give_the_ids_of_the_whole_text(name):
     path, rng = tokenizer_file(name), random.Random(1)
     encoder = WordEncoder(path)
-    alphabet = ["a", "B", "ß", "é", "é", "Σ", " ", "  ", "\n", "\t", " ", " ", "\x1c", ".", ",", "'s", "'", "1", "½", "😀", "<|endoftext|>", "中", "_"]
-    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(500)]
-    for text in [*texts, *odd_texts()]:
-        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole_text_ids(path, text), repr(text)
+    alphabet = ["a", "B", "ß", "é", "é", "Σ", " ", "  ", "\n", "\t", " ", " ", "\x1c", ".", ",", "'s", "'", "1", "½", "😀", "<|endoftext|>", "中", "_", "\x85", "\x0b"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(5000)]
+    texts += odd_texts()
+    ids, ends = encoder.encode(pa.array(texts))
+    whole = encoder.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    for text, found, want in zip(texts, np.split(ids, ends[:-1]), whole):
+        assert found.tolist() == want.ids, repr(text)
 
 
 def test_first_fit_decreasing_matches_a_plain_search():
