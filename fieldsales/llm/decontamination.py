@@ -99,7 +99,6 @@ class PassageIndex:
         at, key = at[same], key[same]
         found = []
         # Shared q-grams of a stretch of the text, in portions, so that common ones do not fill the memory.
-        counts: dict[str, np.ndarray] = {}
         regions, totals = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for part in np.array_split(np.arange(len(at)), 1 + int(self.count[key].sum()) // SCAN_CHARS):
             times = self.count[key[part]]
@@ -108,7 +107,12 @@ class PassageIndex:
             band = (np.repeat(at[part], times) - self.place[entry] + self.reach) // (self.edits[item] + 1)
             # Bands overlap by half: band b covers the diagonals counted here as b - 1 and b.
             both = np.concatenate([item << 40 | band, item << 40 | (band + 1)])
-            new, n = np.unique(both, return_counts=True)
+            place = np.tile(self.place[entry], 2)
+            # A q-gram of the passage counts once in a band, however often the text repeats it.
+            order = np.lexsort((place, both))
+            both, place = both[order], place[order]
+            once = np.append(True, (both[1:] != both[:-1]) | (place[1:] != place[:-1]))[: len(both)]
+            new, n = np.unique(both[once], return_counts=True)
             regions, where = np.unique(np.concatenate([regions, new]), return_inverse=True)
             totals = np.bincount(where, np.concatenate([totals, n])).astype(np.int64)
         likely = regions[totals >= self.bound[np.minimum(regions >> 40, len(self.items) - 1)]]
@@ -183,7 +187,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text.  Documents without passages, null texts and passages shorter than
     ``Q`` characters give no rows; rows that repeat an id give theirs each.
     """
-    return docs.select("doc_id", F.explode(found_passages(F.col("text"), benchmark)).alias("found")).select("doc_id", "found.*")
+    # Plain explode() would first filter by the search's result, and so search twice.
+    found = docs.select("doc_id", F.explode_outer(found_passages(F.col("text"), benchmark)).alias("found"))
+    return found.where("found is not null").select("doc_id", "found.*")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def licence_statements(
     paragraphs = F.filter(F.split("text", r"\n[\x20\x09\r]*\n"), lambda p: F.contains(F.btrim(p, F.lit(WHITE_SPACE)), F.lit("\n")))
     worded = F.transform(F.concat(lines, paragraphs), lambda p: F.struct(p.alias("statement"), _words(p).alias("words")))
     paired = F.transform(worded, lambda p: F.struct(p["statement"].alias("statement"), _bigrams(p["words"]).alias("bigrams")))
-    passages = docs.select("doc_id", F.posexplode(paired).alias("passage", "of")).select("doc_id", "passage", "of.*")
+    passages = docs.select("doc_id", F.posexplode_outer(paired).alias("passage", "of")).select("doc_id", "passage", "of.*")
     sized = passages.where(F.size("bigrams").between(min(sizes) / factor, max(sizes) * factor))
     near = F.filter(
         texts, lambda t: F.size(t["bigrams"]).between(F.size("bigrams") / F.lit(factor), F.size("bigrams") * F.lit(factor))
