@@ -17,10 +17,11 @@ def amount_is_acceptable(text: Column | str) -> Column:
     """True when the amount is missing or a plain number ('-', digits, '.', digits).
 
     Thousands separators, currency words and letters make an amount
-    unacceptable; such rows are quarantined rather than guessed at.
+    unacceptable, and so does rounding up to more digits than an amount may
+    have; such rows are quarantined rather than guessed at.
     """
     cleaned = clean_text(_col(text))
-    return cleaned.isNull() | cleaned.rlike(AMOUNT_PATTERN)
+    return cleaned.isNull() | (cleaned.rlike(AMOUNT_PATTERN) & cleaned.try_cast(AMOUNT_TYPE).isNotNull())
 
 
 def parse_amount(text: Column | str) -> Column:

@@ -22,7 +22,7 @@ def parse_order_date(text: Column | str) -> Column:
     with the same range check.
     """
     text = _col(text)
-    parsed = F.try_to_date(text, "d-M-yyyy")
+    parsed = F.try_to_date(text.cast("string"), "d-M-yyyy")
     # The pattern fixes a four-digit year, so the range is a text comparison
     # except in the two edge years, where the parsed date is compared.
     year = F.substring_index(text, "-", -1)
@@ -30,13 +30,11 @@ def parse_order_date(text: Column | str) -> Column:
     edge_in_range = year.isin(f"{MIN_ORDER_DATE.year}", f"{MAX_ORDER_DATE.year}") & parsed.between(
         F.lit(MIN_ORDER_DATE), F.lit(MAX_ORDER_DATE)
     )
-    return F.when(text.rlike(ORDER_DATE_PATTERN) & (inner_years | edge_in_range), parsed)
-
-
-def valid_date(d: Column | str) -> Column:
-    """A date column with out-of-range dates nulled."""
-    d = _col(d)
-    return F.when(d.between(F.lit(MIN_ORDER_DATE), F.lit(MAX_ORDER_DATE)), d)
+    typed = F.typeof(text).isin("date", "timestamp", "timestamp_ntz")
+    date = text.try_cast("date")
+    return F.when(typed & date.between(F.lit(MIN_ORDER_DATE), F.lit(MAX_ORDER_DATE)), date).when(
+        ~typed & text.cast("string").rlike(ORDER_DATE_PATTERN) & (inner_years | edge_in_range), parsed
+    )
 
 
 def order_month(d: Column | str) -> Column:

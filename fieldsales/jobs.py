@@ -29,6 +29,7 @@ from fieldsales.operators import (
 from fieldsales.plans import publish as publish_plan
 from fieldsales.plans import refresh as refresh_plan
 from fieldsales.plans import report as report_plan
+from fieldsales.plans import storage
 from fieldsales.profiles import DASHBOARD, REPORT
 from fieldsales.session import scratch_path, work_dir
 from fieldsales.sources import master
@@ -392,6 +393,13 @@ def employee_sales_report(spark: SparkSession, tables_dir: str, employee: str |
     return report_plan.employee_report(lines, _employee(lines, employee), REPORT).monthly
 
 
+def employee_dashboard_series(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
+    """One employee's chart rows: monthly sales, repeat value and new value (default: the first listed)."""
+    lines = current_lines(spark, tables_dir)
+    report = report_plan.employee_report(lines, _employee(lines, employee), DASHBOARD)
+    return report_plan.dashboard_series(report.monthly)
+
+
 def employee_sales_dashboard(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
     """The dashboard's KPI row for one employee (default: the first listed)."""
     lines = current_lines(spark, tables_dir)
@@ -403,7 +411,11 @@ def employee_sales_dashboard(spark: SparkSession, tables_dir: str, employee: str
 
 def _stream_run(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
     base = scratch_path(spark, name)
-    stream = export_stream.read_export_stream(spark, tables_dir, file_glob="order_lines.parquet")
+    table = f"{tables_dir.rstrip('/')}/order_lines.parquet"
+    if storage.is_folder(spark, table):
+        stream = export_stream.read_export_stream(spark, table)
+    else:
+        stream = export_stream.read_export_stream(spark, tables_dir, file_glob="order_lines.parquet")
     return stream, base
 
 
@@ -464,6 +476,11 @@ def publish_sales_reports(
     return spark.read.parquet(f"{target}/kpis")
 
 
+def shop_master_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each shop name on order lines matches the shop master, and the lines behind it."""
+    return quality.shop_master_matches(current_lines(spark, tables_dir), master.read_shops(spark, tables_dir))
+
+
 # Predictive views
 
 

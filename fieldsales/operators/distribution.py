@@ -20,8 +20,7 @@ def order_value_percentiles(lines: DataFrame) -> DataFrame:
     """Exact nearest-rank distribution of line values per employee, dated or not."""
     src = lines.where(F.col("employee").isNotNull() & F.col("order_value").isNotNull())
     pct = nearest_rank_percentiles(src, ["employee"], "order_value", PERCENTILES)
-    extremes = src.groupBy("employee").agg(F.min("order_value").alias("min_value"), F.max("order_value").alias("max_value"))
-    return pct.join(extremes, "employee").select("employee", "n", "min_value", "p50", "p90", "p99", "max_value")
+    return pct.select("employee", "n", "min_value", "p50", "p90", "p99", "max_value")
 
 
 def order_value_outliers(lines: DataFrame, min_lines: int = 5, factor: int = 10) -> DataFrame:

@@ -25,9 +25,13 @@ from fieldsales.functions.dates import month_text
 from fieldsales.operators.classify import PAIR, shop_days
 from fieldsales.operators.monthly import monthly_report
 from fieldsales.profiles import REPORT
+from fieldsales.session import stored
 
 log = logging.getLogger(__name__)
 
+#: The monthly measures that are forecast.
+FORECAST = ["total_sales", "new_order_value"]
+
 
 @dataclass(frozen=True)
 class ScoredModel:
@@ -40,10 +44,13 @@ class ScoredModel:
 def _fit_and_score(
     labelled: DataFrame, scoring: DataFrame, features: list[str], train_flag: str, test_flag: str
 ) -> tuple[DataFrame, float | None]:
+    """Score rows by a model fitted to the training rows; without any, scores are null."""
     assembler = VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.01)
     train = labelled.where(F.col(train_flag)).withColumn("_label", F.col("label").cast("double"))
+    if train.isEmpty():
+        return scoring.withColumn("_score", F.lit(None).cast("double")), None
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     scored = model.transform(scoring).withColumn("_score", vector_to_array("probability")[1])
     test = scored.where(F.col(test_flag)).withColumn("_label", F.col("label").cast("double"))
@@ -113,6 +120,7 @@ def repeat_purchase_model(lines: DataFrame, window_months: int = 3, test_months:
         "shop_employees",
     ]
     feats = feats.select(*PAIR, "_fm", "label", "_train", "_test", *(F.col(c).cast("double").alias(c) for c in features))
+    feats = stored(feats, "repeat-features")
     scored, auc = _fit_and_score(feats, feats, features, "_train", "_test")
     log.info("repeat purchase model: test-set area under ROC = %s", auc)
     first_month = F.date_format(F.make_date((F.col("_fm") / 12).cast("int"), (F.col("_fm") % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM")
@@ -124,10 +132,9 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     """Score pairs active in the last three months on not ordering in the next ``horizon`` months.
 
     For a cutoff month c, a pair is active when it ordered in c-2..c and has
-    churned when it has no order in c+1..c+horizon.  Models train on the
-    ``train_cutoffs`` labelled cutoffs before the last labelled one, are tested
-    on the last labelled cutoff, and score the pairs active at the latest
-    month.  Features: months since the last order, active months and value in
+    churned when it has no order in c+1..c+horizon.  Models train on
+    ``train_cutoffs`` cutoffs, are tested on the last labelled cutoff, and score the pairs active at the latest
+    month.  Training labels end before the tested months begin.  Features: months since the last order, active months and value in
     the last year, tenure, the pair's share of the shop's recent lines, and
     the shop's trade channel from the shop master (exact, unique name).
     """
@@ -140,7 +147,7 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
         empty = pm.select(*PAIR, F.lit(None).cast("string").alias("cutoff_month"), F.lit(None).cast("double").alias("churn_score")).limit(0)
         return ScoredModel(empty, None)
     test_c = last_m - horizon
-    cutoffs = [test_c - k for k in range(train_cutoffs, 0, -1)] + [test_c, last_m]
+    cutoffs = [test_c - horizon - k for k in range(train_cutoffs)] + [test_c, last_m]
     # each pair-month row feeds the cutoffs up to twelve months after it and
     # the cutoffs up to ``horizon`` months before it (for the label)
     rows = pm.select("*", F.explode(F.array(*(F.lit(c) for c in cutoffs))).alias("cutoff")).where(
@@ -159,7 +166,8 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     channels = shops.groupBy(F.col("shop_name").alias("shop")).agg(
         F.when(F.count(F.lit(1)) == 1, F.max("channel")).alias("_channel")
     )
-    channel_names = ["grocery", "pharmacy", "modern_trade", "wholesale", "horeca", "convenience"]
+    # The trade channels of the master: a code list of the company, not one for each shop.
+    channel_names = sorted(r[0] for r in shops.where("channel is not null").select("channel").distinct().collect())
     feats = active.join(shop_recent, ["shop", "cutoff"]).join(channels, "shop", "left")
     feats = feats.select(
         *PAIR,
@@ -170,11 +178,11 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
         F.log1p(F.greatest(F.coalesce(F.col("_value_year"), F.lit(0)), F.lit(0)).cast("double")).alias("log_value_year"),
         (F.col("cutoff") - F.col("_first")).cast("double").alias("tenure_months"),
         (F.col("_recent_lines") / F.col("_shop_recent")).cast("double").alias("share_of_shop"),
-        *(F.coalesce(F.col("_channel") == c, F.lit(False)).cast("double").alias(f"channel_{c}") for c in channel_names),
+        *(F.coalesce(F.col("_channel") == c, F.lit(False)).cast("double").alias(f"channel_{i}") for i, c in enumerate(channel_names)),
     )
-    feats = feats.withColumn("_train", F.col("cutoff") < F.lit(test_c)).withColumn("_test", F.col("cutoff") == F.lit(test_c))
+    feats = stored(feats, "churn-features").withColumn("_train", F.col("cutoff") < F.lit(test_c)).withColumn("_test", F.col("cutoff") == F.lit(test_c))
     features = ["months_since_last", "active_months_year", "log_value_year", "tenure_months", "share_of_shop"] + [
-        f"channel_{c}" for c in channel_names
+        f"channel_{i}" for i in range(len(channel_names))
     ]
     test_scored, auc = _fit_and_score(feats, feats.where(F.col("_test") | (F.col("cutoff") == F.lit(last_m))), features, "_train", "_test")
     log.info("shop churn model: test-set area under ROC = %s", auc)
@@ -185,52 +193,46 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     return ScoredModel(out, auc)
 
 
-def monthly_sales_forecast(lines: DataFrame, horizon: int = 3, history_months: int = 12) -> DataFrame:
-    """Each employee's sales and new-business value for the next ``horizon`` months.
+def monthly_sales_forecast(lines: DataFrame, horizon: int = 3, memory: float = 0.8) -> DataFrame:
+    """Each employee's sales and new-business value for the ``horizon`` months after the latest landing month.
 
-    A least-squares linear trend over the employee's last ``history_months``
-    months of the gap-free monthly series (idle months count as zero), fitted
-    with Spark's regression aggregates; with a single month the forecast is
-    flat.  Every series runs to the latest month in the data, so employees
-    who stopped selling forecast towards zero; forecasts are never negative
-    and are rounded to cents.
+    The forecast is the employee's level times the season of the month ahead.
+    The season of a calendar month is its share of a usual month over all
+    employees and years.  The level is the mean of the employee's whole
+    gap-free series, idle months as zero, without its season; each month
+    counts ``memory`` times as much as the next.  Months after the latest
+    landing month are typing errors and are left out, so one mistyped year
+    changes nothing.  Forecasts are never negative and are rounded to cents.
     """
-    monthly = monthly_report(lines, REPORT)
-    idx = F.year(F.to_date(F.concat("year_month", F.lit("-01")))) * 12 + F.month(
-        F.to_date(F.concat("year_month", F.lit("-01")))
-    ) - 1
-    last = monthly.agg(F.max(idx)).first()[0]
-    if last is None:
-        last = 0
-    # every employee's series runs to the latest month of all; idle months are zero
-    known = monthly.groupBy("employee").agg(F.min(idx).alias("_from"))
-    grid = known.select(
-        "employee", F.explode(F.sequence(F.greatest("_from", F.lit(last - history_months + 1)), F.lit(last))).alias("_t")
+    monthly = stored(monthly_report(lines, REPORT).select("employee", "year_month", *FORECAST), "forecast-months")
+    landed = lines.agg(F.max(_month_index(F.col("loaded_at")))).first()[0] or 0
+    values = monthly.withColumn("_t", _month_index(F.to_date(F.concat("year_month", F.lit("-01"))))).where(F.col("_t") <= landed)
+
+    # At most one row for each month of the calendar, and twelve of them after the second step.
+    totals = values.groupBy("_t").agg(*(F.sum(c).cast("double").alias(c) for c in FORECAST))
+    usual = totals.agg(*(F.avg(c).alias(f"_{c}") for c in FORECAST))
+    seasons = totals.crossJoin(usual).groupBy((F.col("_t") % 12).alias("_month")).agg(
+        *(F.coalesce(F.greatest(F.avg(F.try_divide(c, f"_{c}")), F.lit(0.1)), F.lit(1.0)).alias(f"_season_{c}") for c in FORECAST)
     )
-    values = monthly.select("employee", idx.alias("_t"), "total_sales", "new_order_value")
-    recent = (
-        grid.join(values, ["employee", "_t"], "left")
-        .na.fill(0, ["total_sales", "new_order_value"])
-        .withColumn("_last", F.lit(last))
+    grid = values.groupBy("employee").agg(F.min("_t").alias("_from")).select(
+        "employee", F.explode(F.sequence("_from", F.lit(landed))).alias("_t")
     )
-    fits = recent.groupBy("employee").agg(
-        F.max("_last").alias("_last"),
-        F.count(F.lit(1)).alias("history_months"),
-        F.coalesce(F.regr_slope(F.col("total_sales").cast("double"), F.col("_t").cast("double")), F.lit(0.0)).alias("_bs"),
-        F.avg(F.col("total_sales").cast("double")).alias("_ms"),
-        F.coalesce(F.regr_slope(F.col("new_order_value").cast("double"), F.col("_t").cast("double")), F.lit(0.0)).alias("_bn"),
-        F.avg(F.col("new_order_value").cast("double")).alias("_mn"),
-        F.avg(F.col("_t").cast("double")).alias("_mt"),
+    series = grid.join(values.drop("year_month"), ["employee", "_t"], "left").withColumn("_month", F.col("_t") % 12).join(seasons, "_month")
+    weight = F.pow(F.lit(memory), F.lit(landed) - F.col("_t"))
+    levels = series.groupBy("employee").agg(
+        F.count(F.lit(1)).cast("int").alias("history_months"),
+        *((F.sum(weight * F.coalesce(c, F.lit(0)).cast("double") / F.col(f"_season_{c}")) / F.sum(weight)).alias(f"_level_{c}") for c in FORECAST),
     )
-    ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    t = F.col("_last") + F.col("horizon")
+    ahead = levels.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn("_t", F.lit(landed) + F.col("horizon"))
+    ahead = ahead.withColumn("_month", F.col("_t") % 12).join(seasons, "_month", "left")
+    forecast = {
+        c: F.greatest(F.col(f"_level_{c}") * F.coalesce(f"_season_{c}", F.lit(1.0)), F.lit(0.0)).cast(SUM_TYPE) for c in FORECAST
+    }
     return ahead.select(
         "employee",
-        F.date_format(F.make_date((t / 12).cast("int"), (t % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM").alias("year_month"),
+        F.date_format(F.make_date((F.col("_t") / 12).cast("int"), (F.col("_t") % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM").alias("year_month"),
         F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(F.col("_ms") + F.col("_bs") * (t - F.col("_mt")), F.lit(0.0)).cast(SUM_TYPE).alias("forecast_sales"),
-        F.greatest(F.col("_mn") + F.col("_bn") * (t - F.col("_mt")), F.lit(0.0)).cast(SUM_TYPE).alias(
-            "forecast_new_value"
-        ),
-        F.col("history_months").cast("int").alias("history_months"),
+        forecast["total_sales"].alias("forecast_sales"),
+        forecast["new_order_value"].alias("forecast_new_value"),
+        "history_months",
     )

@@ -67,7 +67,7 @@ def running_totals(
 def nearest_rank_percentiles(
     df: DataFrame, group_cols: Sequence[str], value_col: str, probs: dict[str, float]
 ) -> DataFrame:
-    """Exact nearest-rank percentiles per group: one row per group, one column per name.
+    """Exact nearest-rank percentiles per group: one row per group, one column per name, with ``n`` and both extremes.
 
     The p-th percentile is the smallest value v with at least ceil(p * n)
     values <= v; repeated values each count.  Values are first counted per
@@ -81,4 +81,5 @@ def nearest_rank_percentiles(
         target = F.ceil(F.col("_total") * F.lit(Decimal(str(p))))
         hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
         picks.append(F.min(F.when(hit, F.col(value_col))).alias(name))
-    return ranked.groupBy(*group_cols).agg(F.max("_total").alias("n"), *picks)
+    extremes = [F.min(value_col).alias("min_value"), F.max(value_col).alias("max_value")]
+    return ranked.groupBy(*group_cols).agg(F.max("_total").alias("n"), *extremes, *picks)

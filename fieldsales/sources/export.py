@@ -41,10 +41,13 @@ def read_export_csv(
 
     Every column is read as text and selected by header name, so reordered or
     extra columns change nothing and a missing required column is an error.
+    All files of one read must have the same header; read exports with
+    different headers one by one and union them.
     Doubled quotes inside quoted fields are unescaped.  ``source_file`` is the
     file name and ``row_no`` the 1-based row position within its file;
     ``loaded_at`` is the file's modification time unless a column carries it.
-    Files without a ``line_id`` column get ids unique within this read.
+    Files without a ``line_id`` column get ids made from file name and row
+    position: a row keeps its id in every load, and rows of different files differ.
 
     ``multi_line`` allows line breaks inside quoted fields, at the cost of
     reading each file in one task.
@@ -54,6 +57,7 @@ def read_export_csv(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -68,7 +72,7 @@ def read_export_csv(
     )
     positioned = _with_row_positions(with_meta)
     cols = {
-        "line_id": F.col("line_id").cast("bigint") if "line_id" in renamed.columns else F.col("_seq"),
+        "line_id": F.col("line_id").cast("bigint") if "line_id" in renamed.columns else F.xxhash64("_file", "_row_no"),
         "source_file": F.col("_file"),
         "row_no": F.col("_row_no").cast("int"),
         "employee_name": F.col("employee_name"),
