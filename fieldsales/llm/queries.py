@@ -79,7 +79,7 @@ def corpus_token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Commit the corpus as one batch of inserts and read the totals of two tokenizers."""
     folder = scratch_path(spark, "token-totals")
     inserts = _table(spark, sf_dir, "documents").withColumn("sign", F.lit(1))
-    token_totals.commit_changes(inserts, folder, "first", [tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")])
+    token_totals.commit_changes(inserts, folder, "first", [tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("word_bpe_49k.json")])
     return token_totals.token_totals(spark, folder)
 
 

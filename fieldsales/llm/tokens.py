@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from array import array
@@ -9,20 +10,24 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 #: Words kept with their ids in each Python worker, about 250 bytes each; a full cache is emptied.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 #: Texts encoded together, so that a word is looked up once for all of them.
 TEXTS_AT_ONCE = 1000
+#: New words encoded together; the library's result takes far more room than the ids.
+WORDS_AT_ONCE = 2000
 
 #: White space and the word after it.  The tokenizers used here never form a token across such a border.
 #: Unlike Python, they do not take the separators 1C to 1F for white space.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
+#: How rank files split a text into words.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, which defaults to the environment's TOKENIZER_DIR."""
@@ -87,8 +92,10 @@ class WordEncoder:
         # A letter and a following full stop or comma never share a token, so "word," needs only "word" and ",".
         ending = [p for p in unknown if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
         whole = list(unknown.difference(ending).union(p[:-1] for p in ending).union(".,").difference(self.known))
-        for piece, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
+        for at in range(0, len(whole), WORDS_AT_ONCE):
+            some = whole[at : at + WORDS_AT_ONCE]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[piece] = array("I", found.ids).tobytes()
         for piece in ending:
             self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
         return [self.known[p] for p in pieces]
@@ -100,14 +107,30 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=4)
+def rank_encoding(path: str):
+    """A ``tiktoken`` encoding for a file of ranks, without special tokens."""
+    import tiktoken
+
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def token_count(path: str):
-    """A function from a text column to its number of token ids (null text: 0)."""
+    """A function from a text column to its number of token ids (null text: 0).
+
+    ``path`` is a file of the ``tokenizers`` library, or one of ranks (``.tiktoken``), which counts faster.
+    """
 
-    @F.pandas_udf("bigint")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = encoder(path)
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ends = [np.diff(end, prepend=0) for _, end in words.batches(pa.array(texts, pa.string()))]
-            yield pd.Series(np.concatenate(ends) if ends else np.zeros(0, np.int64))
+            if path.endswith(".tiktoken"):
+                encode = rank_encoding(path).encode_ordinary
+                yield pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
+            else:
+                sizes = [np.diff(ends, prepend=0) for _, ends in encoder(path).batches(texts)]
+                yield pa.array(np.concatenate(sizes) if sizes else [], pa.int64())
 
     return count

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import documents, odd_texts, words
 from tests.llm.test_packing import whole_text_ids
 
-FILES = [tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")]
+FILES = [tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("word_bpe_49k.json")]
 
 
 def counted(texts, sources):
@@ -14,7 +14,7 @@ def counted(texts, sources):
     for file in FILES:
         for text, source in zip(texts, sources):
             n, tokens = want.get((source, "en", tokenizer_version(file)), (0, 0))
-            want[source, "en", tokenizer_version(file)] = (n + 1, tokens + len(whole_text_ids(file, text)))
+            want[source, "en", tokenizer_version(file)] = (n + 1, tokens + len(whole_text_ids(file.replace(".tiktoken", ".json"), text)))
     return want
 
 
