@@ -2,8 +2,9 @@
 
 Every job takes ``(spark, tables_dir)`` where ``tables_dir`` holds the
 ``order_lines`` export table and, where needed, the ``shops``, ``employees``
-and ``sales_targets`` master tables, each as ``<name>.parquet``.  Results are
-lazy DataFrames; nothing runs until they are written or collected.
+and ``sales_targets`` master tables, each as ``<name>.parquet``.  Most
+results are lazy DataFrames; jobs that write tables, iterate or train models run
+Spark jobs when called.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from fieldsales.sources import master
 from fieldsales.sources.export import read_table
 from fieldsales.sources.load import load_order_lines as _load
 from fieldsales.sources.load import parse_order_dates as _parse_dates
+from fieldsales.sources.load import write_loaded_lines
 from fieldsales.streaming import export_stream
 
 
@@ -51,8 +53,12 @@ def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Loading and merging
 
 
-def load_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(export_rows(spark, tables_dir)).lines
+def load_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean lines and the quarantined rows as tables in a new folder; return the clean lines."""
+    loaded = _load(export_rows(spark, tables_dir))
+    target = out_dir or scratch_path(spark, "loaded_lines")
+    write_loaded_lines(loaded, f"{target}/lines", f"{target}/quarantine")
+    return spark.read.schema(loaded.lines.schema).parquet(f"{target}/lines")
 
 
 def parse_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,10 +58,10 @@ def load_order_lines(raw: DataFrame) -> LoadedLines:
     return LoadedLines(lines=lines, quarantine=quarantine)
 
 
-def write_loaded_lines(loaded: LoadedLines, lines_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Write the clean-lines table and the quarantine as Parquet."""
-    loaded.lines.write.mode(mode).parquet(lines_path)
-    loaded.quarantine.write.mode(mode).parquet(quarantine_path)
+def write_loaded_lines(loaded: LoadedLines, lines_path: str, quarantine_path: str) -> None:
+    """Write the clean-lines table and the quarantine as new Parquet tables."""
+    loaded.lines.write.parquet(lines_path)
+    loaded.quarantine.write.parquet(quarantine_path)
 
 
 def parse_order_dates(raw: DataFrame) -> DataFrame:

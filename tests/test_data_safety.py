@@ -52,6 +52,13 @@ def test_streams_read_a_table_of_part_files(spark, small_tables, tmp_dir):
     assert jobs.incremental_order_load(spark, tmp_dir).count() == jobs.load_order_lines(spark, small_tables).count()
 
 
+def test_a_load_writes_clean_and_quarantined_rows(spark, small_tables, tmp_dir):
+    found = jobs.load_order_lines(spark, small_tables, f"{tmp_dir}/out")
+    quarantined = spark.read.parquet(f"{tmp_dir}/out/quarantine")
+    assert quarantined.count() > 0
+    assert found.count() + quarantined.count() == jobs.export_rows(spark, small_tables).count()
+
+
 def test_no_name_has_no_report(spark):
     assert employee_report(lines(spark, [("Ada", "s", dt.date(2023, 1, 1), 5)]), None).monthly.count() == 0
 
