@@ -31,8 +31,8 @@ from fieldsales.plans import publish as publish_plan
 from fieldsales.plans import refresh as refresh_plan
 from fieldsales.plans import report as report_plan
 from fieldsales.plans import storage
-from fieldsales.profiles import DASHBOARD, REPORT
-from fieldsales.session import scratch_path, work_dir
+from fieldsales.profiles import DASHBOARD, REPORT, Profile
+from fieldsales.session import scratch_path, stored, work_dir
 from fieldsales.sources import master
 from fieldsales.sources.export import read_table
 from fieldsales.sources.load import load_order_lines as _load
@@ -50,6 +50,11 @@ def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_lines_from_export(export_rows(spark, tables_dir))
 
 
+def _stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines for jobs that need them twice: cleaned and merged once, then read from the shared folder."""
+    return stored(current_lines(spark, tables_dir), "current-lines")
+
+
 # Loading and merging
 
 
@@ -81,15 +86,15 @@ def first_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lines_with_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify.lines_with_first_order(current_lines(spark, tables_dir))
+    return classify.lines_with_first_order(_stored_lines(spark, tables_dir))
 
 
 def new_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify.new_order_lines(current_lines(spark, tables_dir))
+    return classify.new_order_lines(_stored_lines(spark, tables_dir))
 
 
 def repeat_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify.repeat_order_lines(current_lines(spark, tables_dir))
+    return classify.repeat_order_lines(_stored_lines(spark, tables_dir))
 
 
 def first_line_per_shop_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def first_line_per_shop_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_repeat_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify.unique_repeat_order_lines(current_lines(spark, tables_dir))
+    return classify.unique_repeat_order_lines(_stored_lines(spark, tables_dir))
 
 
 # Monthly measures
@@ -269,7 +274,7 @@ def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.order_value_outliers(current_lines(spark, tables_dir))
+    return distribution.order_value_outliers(_stored_lines(spark, tables_dir))
 
 
 def basket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,10 +398,20 @@ def employee_order_lines(spark: SparkSession, tables_dir: str, employee: str | N
     return current.employee_order_lines(lines, _employee(lines, employee))
 
 
-def employee_sales_report(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
-    """The plain report's monthly table for one employee (default: the first listed)."""
+def _written_report(
+    spark: SparkSession, tables_dir: str, employee: str | None, profile: Profile, out_dir: str | None
+) -> dict[str, str]:
     lines = current_lines(spark, tables_dir)
-    return report_plan.employee_report(lines, _employee(lines, employee), REPORT).monthly
+    name = _employee(lines, employee)
+    own = stored(current.employee_order_lines(lines, name), "employee-lines")
+    return publish_plan.write_report(report_plan.employee_report(own, name, profile), out_dir or scratch_path(spark, "employee-report"))
+
+
+def employee_sales_report(
+    spark: SparkSession, tables_dir: str, employee: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write every table of one employee's plain report (default: the first listed) to a new folder; return the monthly one."""
+    return spark.read.parquet(_written_report(spark, tables_dir, employee, REPORT, out_dir)["monthly_report"])
 
 
 def employee_dashboard_series(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
@@ -406,50 +421,52 @@ def employee_dashboard_series(spark: SparkSession, tables_dir: str, employee: st
     return report_plan.dashboard_series(report.monthly)
 
 
-def employee_sales_dashboard(spark: SparkSession, tables_dir: str, employee: str | None = None) -> DataFrame:
-    """The dashboard's KPI row for one employee (default: the first listed)."""
-    lines = current_lines(spark, tables_dir)
-    return report_plan.employee_report(lines, _employee(lines, employee), DASHBOARD).kpis
+def employee_sales_dashboard(
+    spark: SparkSession, tables_dir: str, employee: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write every table of one employee's dashboard (default: the first listed) to a new folder; return the KPI row."""
+    return spark.read.parquet(_written_report(spark, tables_dir, employee, DASHBOARD, out_dir)["kpis"])
 
 
 # Incremental loads, streams and publishing
 
 
-def _stream_run(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
-    base = scratch_path(spark, name)
+def _export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{tables_dir.rstrip('/')}/order_lines.parquet"
     if storage.is_folder(spark, table):
-        stream = export_stream.read_export_stream(spark, table)
-    else:
-        stream = export_stream.read_export_stream(spark, tables_dir, file_glob="order_lines.parquet")
-    return stream, base
+        return export_stream.read_export_stream(spark, table)
+    return export_stream.read_export_stream(spark, tables_dir, file_glob="order_lines.parquet")
 
 
-def incremental_order_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the export into the clean-lines table and return that table."""
-    stream, base = _stream_run(spark, tables_dir, "incremental_order_load")
+def incremental_order_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the export into the clean-lines table and return that table.
+
+    With the ``store_dir`` of an earlier call, only files that landed since are loaded.
+    """
+    stream, base = _export_stream(spark, tables_dir), store_dir or scratch_path(spark, "incremental_order_load")
     export_stream.start_incremental_load(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return export_stream.read_loaded_lines(spark, f"{base}/out")
 
 
-def _maintained(spark: SparkSession, tables_dir: str, table: refresh_plan.DerivedTable) -> DataFrame:
-    stream, base = _stream_run(spark, tables_dir, f"streaming_{table.name}")
+def _maintained(spark: SparkSession, tables_dir: str, table: refresh_plan.DerivedTable, store_dir: str | None) -> DataFrame:
+    """The derived table after all landed files; with an earlier call's ``store_dir``, only new files are read."""
+    stream, base = _export_stream(spark, tables_dir), store_dir or scratch_path(spark, f"streaming_{table.name}")
     export_stream.start_maintained_tables(
         stream, f"{base}/store", f"{base}/checkpoint", [table]
     ).awaitTermination()
-    return refresh_plan.read_current(spark, f"{base}/store", table.name)
+    return refresh_plan.read_current(spark, f"{base}/store", table)
 
 
-def streaming_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _maintained(spark, tables_dir, refresh_plan.MONTHLY_REPORT)
+def streaming_monthly_report(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _maintained(spark, tables_dir, refresh_plan.MONTHLY_REPORT, store_dir)
 
 
-def streaming_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _maintained(spark, tables_dir, refresh_plan.DAILY_SALES)
+def streaming_daily_sales(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _maintained(spark, tables_dir, refresh_plan.DAILY_SALES, store_dir)
 
 
-def streaming_first_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _maintained(spark, tables_dir, refresh_plan.FIRST_ORDERS)
+def streaming_first_orders(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    return _maintained(spark, tables_dir, refresh_plan.FIRST_ORDERS, store_dir)
 
 
 def refresh_monthly_report(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
@@ -470,7 +487,7 @@ def refresh_monthly_report(spark: SparkSession, tables_dir: str, batches: int =
         hi = bounds["lo"] + dt.timedelta(days=span * (i + 1) // batches)
         batch = rows.where((day >= F.lit(lo)) & (day < F.lit(hi)))
         refresh_plan.apply_batch(spark, store, batch, i, (refresh_plan.MONTHLY_REPORT,))
-    return refresh_plan.read_current(spark, store, refresh_plan.MONTHLY_REPORT.name)
+    return refresh_plan.read_current(spark, store, refresh_plan.MONTHLY_REPORT)
 
 
 def publish_sales_reports(
@@ -479,7 +496,7 @@ def publish_sales_reports(
     """Write every report table for all employees; return the published KPI table."""
     target = out_dir or scratch_path(spark, "published_reports")
     publish_plan.publish_sales_reports(current_lines(spark, tables_dir), target, profile)
-    return spark.read.parquet(f"{target}/kpis")
+    return spark.read.parquet(f"{storage.current_release(spark, target)}/kpis")
 
 
 def shop_master_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,20 +1,18 @@
 """Keep derived tables current as export rows land, recomputing only what changed.
 
-A store folder holds the current lines and each derived table, versioned per
-batch.  Applying a batch of raw export rows:
-
-1. cleans them and keeps each line_id's latest version within the batch;
-2. merges them into the previous current lines (later in file order wins);
-3. finds the affected keys of each derived table: those of the incoming rows
-   and of the versions they replace (a correction moving a line from one
-   employee or day to another touches both);
-4. recomputes the derived rows of those keys from the merged current lines
-   and keeps every other previous row untouched;
-5. writes everything as version n.
-
-Redoing batch n after a failure rewrites version n from version n-1, so the
-result never doubles or loses rows, and merging batch by batch equals a
-rebuild from all rows.
+A store folder holds the line versions and each derived table, as batches
+that are only ever added to.  Applying a batch of raw export rows:
+
+1. cleans them and adds each line_id's latest version within the batch;
+2. finds the affected keys of each derived table: those of all versions of
+   the lines that came in (a correction moving a line from one employee or
+   day to another touches both);
+3. recomputes the derived rows of those keys and adds them as a batch.
+
+So what a batch writes grows with the batch and its keys, not with the store.
+Readers take each key's rows from the last batch that touched it.  Applying a
+batch again after a failure does only what is missing, and applying batch by
+batch equals a rebuild from all rows.  ``compact`` keeps reads short.
 """
 
 from __future__ import annotations
@@ -22,11 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fieldsales.columns import FILE_ORDER, LINE_COLUMNS
+from fieldsales.functions.amounts import sum0
 from fieldsales.functions.dates import month_text
 from fieldsales.operators.current import current_order_lines
 from fieldsales.operators.monthly import monthly_report
@@ -34,6 +32,9 @@ from fieldsales.plans import storage
 from fieldsales.profiles import REPORT
 from fieldsales.sources.load import load_order_lines
 
+LINES = "line_versions"
+PRESENT = "_present"
+
 
 @dataclass(frozen=True)
 class DerivedTable:
@@ -47,8 +48,6 @@ class DerivedTable:
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Lines and value per employee and order date (named employees, dated lines)."""
-    from fieldsales.functions.amounts import sum0
-
     return (
         lines.where(F.col("employee").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("employee", "order_date")
@@ -95,69 +94,77 @@ DAILY_SALES = DerivedTable("daily_sales", ["employee", "order_date"], daily_sale
 FIRST_ORDERS = DerivedTable("first_orders", ["employee", "shop"], first_orders, first_order_events)
 
 
-def _line_schema(spark: SparkSession) -> StructType:
-    empty = spark.createDataFrame(
-        [],
-        "line_id bigint, source_file string, row_no int, employee string, shop string, order_date date, "
-        "order_value decimal(18,2), order_ref string, loaded_at timestamp_ntz",
-    )
-    return empty.schema
-
-
 def apply_batch(
     spark: SparkSession,
     store: str,
     raw_rows: DataFrame,
-    version: int,
+    batch: int,
     tables: Sequence[DerivedTable] = (MONTHLY_REPORT,),
 ) -> None:
-    """Merge one batch of raw export rows into the store as version ``version``."""
-    line_schema = _line_schema(spark)
-    current_dir = f"{store}/current_lines"
-    prev_v = storage.latest_before(spark, current_dir, version)
-    previous = storage.read_version(spark, current_dir, prev_v, line_schema)
-    incoming = current_order_lines(load_order_lines(raw_rows).lines).select(*LINE_COLUMNS).checkpoint()
-    replaced = previous.join(incoming.select("line_id"), "line_id", "left_semi")
-    merged = current_order_lines(previous.unionByName(incoming))
-    storage.write_version(merged, current_dir, version)
-    merged = storage.read_version(spark, current_dir, version, line_schema)
-
+    """Apply raw export rows to the store as batch number ``batch``; batches are numbered in rising order."""
+    lines_dir = f"{store}/{LINES}"
+    if not storage.has_batch(spark, lines_dir, batch):
+        storage.write_batch(current_order_lines(load_order_lines(raw_rows).lines).select(*LINE_COLUMNS), lines_dir, batch)
     for table in tables:
-        table_dir = f"{store}/{table.name}"
-        keys = list(table.keys)
-        touched = (
-            incoming.select(*keys)
-            .unionByName(replaced.select(*keys))
-            .where(F.col(keys[0]).isNotNull())
-            .distinct()
-        )
-        recomputed = table.compute(merged.join(touched, keys, "left_semi"))
-        schema = recomputed.schema
-        prev_tv = storage.latest_before(spark, table_dir, version)
-        prev_table = storage.read_version(spark, table_dir, prev_tv, schema)
-        kept = prev_table.join(touched, keys, "left_anti")
-        storage.write_version(kept.unionByName(recomputed), table_dir, version)
-        if table.events is not None:
-            events = table.events(prev_table.join(touched, keys, "left_semi"), recomputed)
-            storage.write_version(events.withColumn("batch", F.lit(version)), f"{store}/{table.name}_events", version)
-
-
-def read_current(spark: SparkSession, store: str, table: str, schema: StructType | None = None) -> DataFrame:
-    """The newest complete version of a store table."""
-    table_dir = f"{store}/{table}"
-    found = storage.versions(spark, table_dir)
-    if not found:
-        raise FileNotFoundError(f"no complete version of {table} in {store}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(storage.version_path(table_dir, found[-1]))
-
-
-def read_events(spark: SparkSession, store: str, table: str) -> DataFrame:
+        if not storage.has_batch(spark, f"{store}/{table.name}", batch):
+            _apply_to_table(spark, store, table, batch)
+
+
+def _apply_to_table(spark: SparkSession, store: str, table: DerivedTable, batch: int) -> None:
+    keys, table_dir = list(table.keys), f"{store}/{table.name}"
+    versions = storage.read_batches(spark, f"{store}/{LINES}", batch)
+    previous = _current(spark, table_dir, keys, batch - 1)
+    came_in = versions.where(F.col(storage.BATCH) == batch).select("line_id")
+    # A table that is new to the store starts from all lines.
+    changed = versions if previous is None else versions.join(came_in, "line_id", "left_semi")
+    touched = changed.select(*keys).where(F.col(keys[0]).isNotNull()).distinct().checkpoint()
+
+    # Every version of each line that ever had a touched key, so that a line that moved away is not counted.
+    line_ids = versions.join(touched, keys, "left_semi").select("line_id").distinct()
+    lines = current_order_lines(versions.drop(storage.BATCH).join(line_ids, "line_id", "left_semi"))
+    recomputed = table.compute(lines.join(touched, keys, "left_semi")).checkpoint()
+    if table.events is not None:
+        before = recomputed.limit(0) if previous is None else previous.join(touched, keys, "left_semi")
+        storage.write_batch(table.events(before, recomputed), f"{table_dir}_events", batch)
+    # Keys without rows are kept too: they take the place of rows that are gone.
+    rows = touched.join(recomputed.withColumn(PRESENT, F.lit(True)), keys, "left")
+    storage.write_batch(rows.select(*recomputed.columns, PRESENT), table_dir, batch)
+
+
+def _current(spark: SparkSession, table_dir: str, keys: Sequence[str], last: int | None = None) -> DataFrame | None:
+    rows = storage.read_batches(spark, table_dir, last)
+    if rows is None:
+        return None
+    newest = F.max(storage.BATCH).over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).where((F.col(storage.BATCH) == F.col("_newest")) & F.col(PRESENT)).drop(
+        storage.BATCH, "_newest", PRESENT
+    )
+
+
+def read_current(spark: SparkSession, store: str, table: DerivedTable) -> DataFrame:
+    """A derived table as of the newest batch."""
+    found = _current(spark, f"{store}/{table.name}", table.keys)
+    if found is None:
+        raise FileNotFoundError(f"no complete batch of {table.name} in {store}")
+    return found
+
+
+def read_events(spark: SparkSession, store: str, table: DerivedTable) -> DataFrame:
     """Every batch's events of a derived table, in one DataFrame."""
-    return spark.read.option("basePath", f"{store}/{table}_events").parquet(f"{store}/{table}_events/v=*")
+    return storage.read_batches(spark, f"{store}/{table.name}_events").withColumnRenamed(storage.BATCH, "batch")
 
 
-def refresh_monthly_report(spark: SparkSession, store: str, new_rows: DataFrame, version: int) -> DataFrame:
-    """Apply newly landed export rows to a stored monthly report and return the new report."""
-    apply_batch(spark, store, new_rows, version, (MONTHLY_REPORT,))
-    return read_current(spark, store, MONTHLY_REPORT.name)
+def compact(spark: SparkSession, store: str, tables: Sequence[DerivedTable]) -> None:
+    """Write the store's present state as one base, from which readers then start.
+
+    Run it between batches, now and then.  The batches that the base stands
+    for stay; delete them once no reader uses them any more.
+    """
+    last = storage.last_batch(spark, f"{store}/{LINES}")
+    if last is None:
+        return
+    for table in tables:
+        present = read_current(spark, store, table).withColumn(PRESENT, F.lit(True))
+        storage.write_batch(present, f"{store}/{table.name}", last, "base")
+    lines = storage.read_batches(spark, f"{store}/{LINES}", last).drop(storage.BATCH)
+    storage.write_batch(current_order_lines(lines), f"{store}/{LINES}", last, "base")

@@ -2,9 +2,8 @@
 
 Export rows land as Parquet (or CSV) files in a folder; a file stream picks
 up new files in arrival order.  Each micro-batch is handed to
-``foreachBatch`` with its batch id, and every write of a batch is keyed by
-that id and done with overwrite, so a batch redone after a restart replaces
-its own output: the sinks are exactly-once.  Results do not depend on the
+``foreachBatch`` with its batch id, and of each id one complete write counts,
+so a batch redone after a restart adds nothing: the sinks are exactly-once.  Results do not depend on the
 order in which rows arrive, because every merge takes the latest version in
 file order, not in arrival order.
 """
@@ -49,21 +48,21 @@ def start_incremental_load(
 ) -> StreamingQuery:
     """Append each batch's clean lines and quarantined rows to their tables.
 
-    Batch n writes ``lines/batch=n`` and ``quarantine/batch=n`` with
-    overwrite, so a redone batch never doubles rows; duplicates in the
-    input stay, as in the batch load.
+    A redone batch never doubles rows; duplicates in the input stay, as in
+    the batch load.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         loaded = load_order_lines(batch)
-        loaded.lines.write.mode("overwrite").parquet(f"{out_dir}/lines/batch={batch_id}")
-        loaded.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        for name, rows in (("lines", loaded.lines), ("quarantine", loaded.quarantine)):
+            if not storage.has_batch(batch.sparkSession, f"{out_dir}/{name}", batch_id):
+                storage.write_batch(rows, f"{out_dir}/{name}", batch_id)
 
     return _run(stream, handle, checkpoint, available_now)
 
 
 def read_loaded_lines(spark: SparkSession, out_dir: str, table: str = "lines") -> DataFrame:
-    return spark.read.option("basePath", f"{out_dir}/{table}").parquet(f"{out_dir}/{table}/batch=*").drop("batch")
+    return storage.read_batches(spark, f"{out_dir}/{table}").drop(storage.BATCH)
 
 
 def start_maintained_tables(
@@ -73,14 +72,10 @@ def start_maintained_tables(
     tables: Sequence[refresh.DerivedTable],
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep derived tables current from the stream: one store version per micro-batch."""
+    """Keep derived tables current from the stream: one batch of the store per micro-batch."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh.apply_batch(spark, store, batch, batch_id, tables)
 
     return _run(stream, handle, checkpoint, available_now)
-
-
-def has_version(spark: SparkSession, store: str, table: str) -> bool:
-    return bool(storage.versions(spark, f"{store}/{table}"))

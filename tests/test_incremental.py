@@ -1,12 +1,15 @@
 """Incremental loads, refreshes and streams end equal to a rebuild, across restarts."""
 
+import datetime as dt
 import os
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldsales import jobs
 from fieldsales.operators import current, monthly
-from fieldsales.plans import refresh
+from fieldsales.plans import publish, refresh, storage
 from fieldsales.plans.publish import publish_sales_reports
 from fieldsales.profiles import REPORT
 from fieldsales.sources.load import load_order_lines
@@ -23,8 +26,6 @@ def _land_in_parts(spark, tables_dir, landing, parts):
     day = F.to_date("loaded_at")
     lo, hi = raw.agg(F.min(day), F.max(day)).first()
     span = (hi - lo).days + 1
-    import datetime as dt
-
     for i in range(parts):
         a = lo + dt.timedelta(days=span * i // parts)
         b = lo + dt.timedelta(days=span * (i + 1) // parts)
@@ -47,9 +48,9 @@ def test_refresh_replayed_batch_changes_nothing(spark, small_tables, tmp_dir):
     first, second = raw.randomSplit([0.5, 0.5], seed=7)
     refresh.apply_batch(spark, store, first, 0)
     refresh.apply_batch(spark, store, second, 1)
-    once = _rows(refresh.read_current(spark, store, "monthly_report"))
+    once = _rows(refresh.read_current(spark, store, refresh.MONTHLY_REPORT))
     refresh.apply_batch(spark, store, second, 1)
-    assert _rows(refresh.read_current(spark, store, "monthly_report")) == once
+    assert _rows(refresh.read_current(spark, store, refresh.MONTHLY_REPORT)) == once
     assert once == _rows(jobs.monthly_report(spark, small_tables))
 
 
@@ -70,12 +71,12 @@ def test_stream_restart_resumes_without_loss_or_doubles(spark, small_tables, tmp
 
     assert _rows(export_stream.read_loaded_lines(spark, out)) == _rows(jobs.load_order_lines(spark, small_tables))
     lines = jobs.current_lines(spark, small_tables)
-    assert _rows(refresh.read_current(spark, store, "monthly_report")) == _rows(monthly.monthly_report(lines, REPORT))
-    assert _rows(refresh.read_current(spark, store, "daily_sales")) == _rows(refresh.daily_sales(lines))
-    assert _rows(refresh.read_current(spark, store, "first_orders")) == _rows(refresh.first_orders(lines))
-    events = refresh.read_events(spark, store, "first_orders")
+    assert _rows(refresh.read_current(spark, store, refresh.MONTHLY_REPORT)) == _rows(monthly.monthly_report(lines, REPORT))
+    assert _rows(refresh.read_current(spark, store, refresh.DAILY_SALES)) == _rows(refresh.daily_sales(lines))
+    assert _rows(refresh.read_current(spark, store, refresh.FIRST_ORDERS)) == _rows(refresh.first_orders(lines))
+    events = refresh.read_events(spark, store, refresh.FIRST_ORDERS)
     assert events.select("batch").distinct().count() == 4
-    firsts = refresh.read_current(spark, store, "first_orders")
+    firsts = refresh.read_current(spark, store, refresh.FIRST_ORDERS)
     # every pair in the final table was announced when it first appeared
     appeared = events.where(F.col("previous_first_order_date").isNull()).select("employee", "shop").distinct()
     assert firsts.join(appeared, ["employee", "shop"], "left_anti").isEmpty()
@@ -103,3 +104,64 @@ def test_publish_writes_sorted_tables_and_replaces_whole(spark, small_tables, tm
     assert _rows(spark.read.parquet(written["monthly_report"])) == _rows(monthly.monthly_report(lines, "dashboard"))
     publish_sales_reports(lines, out, "dashboard")
     assert _rows(spark.read.parquet(written["kpis"])) == _rows(monthly.kpis(lines, "dashboard"))
+
+
+def test_publishing_stops_on_inconsistent_tables(spark, small_tables, tmp_dir, monkeypatch):
+    lines = jobs.current_lines(spark, small_tables).limit(500)
+    first = publish_sales_reports(lines, tmp_dir)
+    sound = publish.sales_report
+
+    def damaged(*args, **options):
+        report = sound(*args, **options)
+        return replace(report, monthly=report.monthly.withColumn("new_shops", F.col("new_shops") + 1))
+
+    monkeypatch.setattr(publish, "sales_report", damaged)
+    with pytest.raises(AssertionError, match="shops_split"):
+        publish_sales_reports(lines, tmp_dir)
+    assert storage.current_release(spark, tmp_dir).endswith(os.path.basename(os.path.dirname(first["kpis"])))
+
+
+def _export(spark, rows):
+    """Export rows made up for the test: line id, employee, shop, date, value and landing day."""
+    rows = [(i, f"orders_2024010{day}_001.csv", i, e, s, d, v, "r", dt.datetime(2024, 1, day)) for i, e, s, d, v, day in rows]
+    return spark.createDataFrame(rows, export_stream.RAW_SCHEMA)
+
+
+def test_a_correction_updates_both_employees_and_writes_little(spark, tmp_dir):
+    rows = [(i, f"e{i % 50}", f"s{i}", "01-01-2024", "10", 1) for i in range(200)]
+    tables = [refresh.DAILY_SALES, refresh.FIRST_ORDERS]
+    refresh.apply_batch(spark, tmp_dir, _export(spark, rows), 0, tables)
+    refresh.apply_batch(spark, tmp_dir, _export(spark, [(7, "new", "s7", "01-01-2024", "12", 2)]), 1, tables)
+
+    def sales():
+        return {r["employee"]: (r["lines"], int(r["total_value"])) for r in refresh.read_current(spark, tmp_dir, refresh.DAILY_SALES).collect()}
+
+    assert sales() == {f"e{i}": (4, 40) for i in range(50)} | {"e7": (3, 30), "new": (1, 12)}
+    added = storage.read_batches(spark, f"{tmp_dir}/daily_sales").where("_batch = 1")
+    assert added.count() == 2
+    # The only line of a pair moves away, and the pair goes with it.
+    assert refresh.read_current(spark, tmp_dir, refresh.FIRST_ORDERS).where("employee = 'e7' and shop = 's7'").isEmpty()
+
+    refresh.compact(spark, tmp_dir, tables)
+    before = sales()
+    refresh.apply_batch(spark, tmp_dir, _export(spark, [(7, "e7", "s7", "01-01-2024", "10", 3)]), 2, tables)
+    assert before != sales() == {f"e{i}": (4, 40) for i in range(50)}
+
+
+def test_a_later_call_continues_in_the_same_store(spark, tmp_dir):
+    landing, store = f"{tmp_dir}/tables", f"{tmp_dir}/store"
+    os.makedirs(landing)
+    for day in (1, 2):
+        _export(spark, [(day, "Ada", "s", "01-01-2024", "5", day)]).write.mode("append").parquet(f"{landing}/order_lines.parquet")
+        found = jobs.streaming_daily_sales(spark, landing, store).collect()
+        assert [(r["lines"], int(r["total_value"])) for r in found] == [(day, 5 * day)]
+        assert jobs.incremental_order_load(spark, landing, f"{store}-load").count() == day
+    assert storage.last_batch(spark, f"{store}/store/daily_sales") == 1
+
+
+def test_an_employees_report_writes_every_table(spark, small_tables, tmp_dir):
+    found = jobs.employee_sales_dashboard(spark, small_tables, out_dir=f"{tmp_dir}/one")
+    name = found.first()["employee"]
+    lines = jobs.current_lines(spark, small_tables)
+    for table, job in (("new_shop_breakdown", monthly.new_shop_breakdown(lines)), ("monthly_report", monthly.monthly_report(lines, "dashboard"))):
+        assert _rows(spark.read.parquet(f"{tmp_dir}/one/{table}")) == _rows(job.where(F.col("employee") == name))
