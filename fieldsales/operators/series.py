@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldsales.columns import SUM_TYPE, UNDATED_LABEL
 from fieldsales.operators.monthly import _MONTHLY_BASE as _BASE
+from fieldsales.operators.ranking import running_totals
+from fieldsales.session import stored
 
 
 def _month_start(label: str = "year_month") -> F.Column:
@@ -111,17 +113,23 @@ def new_business_share(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _ranks(monthly: DataFrame, value: str, name: str) -> DataFrame:
+    """The rank of each value within its month, highest first; equal values share one.
+
+    Ranks come from range-partitioned running counts, so a month's employees are spread over many tasks.
+    """
+    counted = monthly.groupBy("year_month", value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_falling", -F.col(value))
+    ranked = running_totals(counted, ["year_month"], ["_falling"], F.col("_n"))
+    return ranked.select("year_month", value, (F.col("_cum") - F.col("_n") + 1).cast("int").alias(name))
+
+
 def employee_leaderboard(monthly: DataFrame) -> DataFrame:
     """Employees ranked within each month by sales and by new-business value (ties share)."""
-    by_month = Window.partitionBy("year_month")
-    return monthly.select(
-        "year_month",
-        "employee",
-        "total_sales",
-        F.rank().over(by_month.orderBy(F.desc("total_sales"))).cast("int").alias("sales_rank"),
-        "new_order_value",
-        F.rank().over(by_month.orderBy(F.desc("new_order_value"))).cast("int").alias("new_rank"),
+    rows = stored(monthly.select("year_month", "employee", "total_sales", "new_order_value"), "monthly-values")
+    ranked = rows.join(_ranks(rows, "total_sales", "sales_rank"), ["year_month", "total_sales"]).join(
+        _ranks(rows, "new_order_value", "new_rank"), ["year_month", "new_order_value"]
     )
+    return ranked.select("year_month", "employee", "total_sales", "sales_rank", "new_order_value", "new_rank")
 
 
 # DuckDB SQL stating the same results from the SQL monthly report, used in tests.
