@@ -9,8 +9,8 @@ them for a whole batch at once, and the stored rule text settles collisions.
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -18,11 +18,13 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsales.session import scratch_path
+
 #: Rules that are sent to every task as files (some 100 bytes each); longer lists are joined instead.
-MAPPED_RULES = 5_000_000
+MAPPED_RULES = 1_000_000
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -54,7 +56,8 @@ class RuleArray:
         )
 
     @classmethod
-    def write(cls, rules: list[tuple[str, bool]], name: str, folder: str) -> list[str]:
+    def files(cls, rules: list[tuple[str, bool]], name: str) -> dict[str, bytes]:
+        """The files to map, by name."""
         digests = np.array([xxhash.xxh64_intdigest(rule) for rule, _ in rules], np.uint64)
         order = np.argsort(digests, kind="stable")
         texts = [rules[i][0].encode() for i in order]
@@ -64,10 +67,11 @@ class RuleArray:
             np.frombuffer(b"".join(texts), np.uint8),
             np.array([rules[i][1] for i in order], bool),
         )
-        paths = [os.path.join(folder, f"{name}-{part}.npy") for part in cls.PARTS]
-        for path, values in zip(paths, parts):
-            np.save(path, values)
-        return paths
+        found = {}
+        for part, values in zip(cls.PARTS, parts):
+            np.save(file := io.BytesIO(), values)
+            found[f"{name}-{part}.npy"] = file.getvalue()
+        return found
 
     def find(self, candidates: list[str]) -> np.ndarray:
         """Each candidate's place in the array, or -1."""
@@ -105,11 +109,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", mappe
     return judge(urls, listed.select("rule", "allowed"), lengths).select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 
+def _write_shared(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file through Spark's file systems, in portions."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    for at in range(0, len(content), 1 << 20):
+        out.write(bytearray(content[at : at + (1 << 20)]))
+    out.close()
+
+
 def _judge_by_array(urls: DataFrame, rules: DataFrame, lengths: list[int]) -> DataFrame:
     spark, name = urls.sparkSession, f"url-rules-{uuid.uuid4().hex}"
     rows = [(r["rule"], r["allowed"]) for r in rules.collect()]
-    for file in RuleArray.write(rows, name, tempfile.mkdtemp(prefix="url-rules-")):
-        spark.sparkContext.addFile(file)
+    folder = scratch_path(spark, "url-rules")
+    for file, content in RuleArray.files(rows, name).items():
+        _write_shared(spark, f"{folder}/{file}", content)
+        spark.sparkContext.addFile(f"{folder}/{file}")
 
     @F.pandas_udf("rule string, allowed boolean")
     def look_up(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

@@ -1,5 +1,6 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -74,7 +75,8 @@ def test_no_rules_and_no_pages(spark):
 def test_equal_digests_are_told_apart_by_the_text(tmp_dir, monkeypatch):
     monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda text: len(text))
     rules = [("aa", True), ("bb", False), ("ccc", True)]
-    RuleArray.write(rules, "rules", tmp_dir)
+    for name, content in RuleArray.files(rules, "rules").items():
+        Path(tmp_dir, name).write_bytes(content)
     array = RuleArray("rules", tmp_dir)
     places = array.find(["bb", "dd", "aa", "ccc", "c"])
     assert isinstance(array.digests, np.memmap)
