@@ -1,20 +1,20 @@
 """Licence statements in documents, by likeness of their word pairs to licence texts.
 
 Texts are compared as sets of neighbouring words (bigrams) with the Dice
-coefficient, twice the shared bigrams over all bigrams of both.  Two texts can
-only reach a likeness if their sizes are close, so each passage is compared
-with the licence texts within its size bounds only.
+coefficient, twice the shared bigrams over all bigrams of both.  Statements
+stand anywhere in a document, so each licence text is compared with runs of words of
+about its own length.  Most documents hold too few bigrams of any licence
+text to reach the likeness and are passed over after one look.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsales.llm.line_quality import WHITE_SPACE
-
 LEAST_LIKENESS = 0.8
 
 #: Licence and wording, one paragraph each: short notices as sites print them, and the paragraphs that identify a licence text.
@@ -74,9 +74,84 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    """Hashes of the different pairs of neighbouring words."""
-    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(F.get(words, i), word))
-    return F.array_distinct(pairs)
+    """Hashes of the pairs of neighbouring words, in order."""
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(F.get(words, i), word))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _places(pieces: Column) -> Column:
+    """The bigrams of ``pieces`` (a word and what follows it): ``at``, ``pair``, where it stood ``before``, and if it ``ends`` a line."""
+    words = F.transform(pieces, lambda piece: F.lower(F.regexp_replace(piece, r"[^\p{L}\p{N}]+", "")))
+    pairs = _let(words, _bigrams)
+    ordered = F.sort_array(F.transform(pairs, lambda pair, i: F.struct(pair.alias("pair"), i.alias("at"))))
+
+    def place(rows: Column) -> Column:
+        def one(x: Column, i: Column) -> Column:
+            last = F.get(rows, i - 1)
+            before = F.when(last["pair"] == x["pair"], last["at"]).otherwise(-1)
+            next_piece = F.get(pieces, x["at"] + 1)
+            ends = F.contains(next_piece, F.lit("\n")) | (x["at"] + 2 == F.size(pieces))
+            return F.struct(x["at"].alias("at"), x["pair"].alias("pair"), before.alias("before"), ends.alias("ends"))
+
+        return F.sort_array(F.transform(rows, one))
+
+    return _let(ordered, place)
+
+
+def _runs(places: Column, known: Column, least: float) -> Column:
+    """For each start, the run of words most alike to the licence text ``known``, if alike enough.
+
+    A run starts with a bigram of the text.  It is as long as the text at least, or
+    ends with its line: a shorter one would leave out the very words that differ, such as a version.
+    """
+    marked = F.transform(
+        places,
+        lambda x: F.struct(x["at"].alias("at"), x["before"].alias("before"), x["ends"].alias("ends"), F.array_contains(known["bigrams"], x["pair"]).alias("hit")),
+    )
+
+    def best_run(start: Column, marks: Column) -> Column:
+        def longer(run: Column, x: Column) -> Column:
+            new = x["before"] < start
+            size = run["size"] + new.cast("int")
+            shared = run["shared"] + (new & x["hit"]).cast("int")
+            likeness = 2 * shared / (F.size(known["bigrams"]) + size)
+            whole = x["ends"] | (x["at"] - start + 1 >= known["length"])
+            best = F.struct(likeness.alias("likeness"), x["at"].alias("last"), (3 * shared - size - F.size(known["bigrams"])).alias("weight"))
+            return F.struct(size.alias("size"), shared.alias("shared"), F.when(whole, F.greatest(run["best"], best)).otherwise(run["best"]).alias("best"))
+
+        none = F.struct(F.lit(0.0).alias("likeness"), F.lit(0).alias("last"), F.lit(0).alias("weight"))
+        zero = F.struct(F.lit(0).alias("size"), F.lit(0).alias("shared"), none.alias("best"))
+        best = F.aggregate(F.slice(marks, start + 1, known["longest"]), zero, longer, lambda run: run["best"])
+        return _let(
+            best,
+            lambda b: F.struct(
+                b["weight"].alias("weight"), b["likeness"].alias("likeness"), known["licence"].alias("licence"), (-start).alias("first"), b["last"].alias("last")
+            ),
+        )
+
+    def from_hits(marks: Column) -> Column:
+        hits = F.transform(F.filter(marks, lambda x: x["hit"]), lambda x: x["at"])
+        # Enough bigrams of the text must follow within the longest run.
+        starts = _let(hits, lambda ats: F.filter(ats, lambda at, i: F.get(ats, i + known["needed"] - 1) < at + known["longest"]))
+        return F.transform(starts, lambda start: best_run(start, marks))
+
+    return F.filter(_let(marked, from_hits), lambda run: run["likeness"] >= least)
+
+
+def _apart(runs: Column) -> Column:
+    """Of runs that overlap, the one that shares most with its licence text and differs least."""
+    none = F.filter(runs, lambda run: F.lit(False))
+    return F.aggregate(
+        F.sort_array(runs, asc=False),
+        none,
+        lambda kept, run: F.when(
+            F.exists(kept, lambda k: (-k["first"] <= run["last"]) & (-run["first"] <= k["last"])), kept
+        ).otherwise(F.concat(kept, F.array(run))),
+    )
 
 
 def licence_statements(
@@ -84,36 +159,47 @@ def licence_statements(
 ) -> DataFrame:
     """Find licence statements: ``doc_id, passage, licence, likeness, statement``.
 
-    A passage is a line, or a paragraph of several lines; ``passage`` numbers
-    a document's lines and then its paragraphs from 0.  ``licence`` is the
+    A statement is a run of words anywhere in the text, over line ends too;
+    ``passage`` is the line it starts on, from 0.  Statements do not overlap.  ``licence`` is the
     most alike one, of equals the last by name.  Documents without statements
     and null texts give no rows; rows that repeat an id give theirs each.
     ``templates`` are ``(licence, text)`` pairs, sent along with the query.
     """
     known = docs.sparkSession.createDataFrame(list(templates), "licence string, text string")
     known = known.select("licence", _bigrams(_words(F.col("text"))).alias("bigrams")).collect()
-    texts = F.array(
-        *(F.struct(F.lit(r["licence"]).alias("licence"), F.array(*map(F.lit, r["bigrams"])).alias("bigrams")) for r in known)
-    )
-    # Dice >= least needs sizes within this factor of each other.
+    # Dice >= least needs sizes within this factor of each other, and so this share of a text's bigrams.
     factor = (2 - least) / least * (1 + 1e-9)
-    sizes = [len(r["bigrams"]) for r in known]
-
-    lines = F.split("text", "\n")
-    paragraphs = F.filter(F.split("text", r"\n[\x20\x09\r]*\n"), lambda p: F.contains(F.btrim(p, F.lit(WHITE_SPACE)), F.lit("\n")))
-    worded = F.transform(F.concat(lines, paragraphs), lambda p: F.struct(p.alias("statement"), _words(p).alias("words")))
-    paired = F.transform(worded, lambda p: F.struct(p["statement"].alias("statement"), _bigrams(p["words"]).alias("bigrams")))
-    passages = docs.select("doc_id", F.posexplode_outer(paired).alias("passage", "of")).select("doc_id", "passage", "of.*")
-    sized = passages.where(F.size("bigrams").between(min(sizes) / factor, max(sizes) * factor))
-    near = F.filter(
-        texts, lambda t: F.size(t["bigrams"]).between(F.size("bigrams") / F.lit(factor), F.size("bigrams") * F.lit(factor))
-    )
-    dice = F.transform(
-        near,
-        lambda t: F.struct(
-            (2 * F.size(F.array_intersect(t["bigrams"], "bigrams")) / (F.size(t["bigrams"]) + F.size("bigrams"))).alias("likeness"),
-            t["licence"].alias("licence"),
-        ),
+    texts = F.array(
+        *(
+            F.struct(
+                F.lit(r["licence"]).alias("licence"),
+                F.array(*map(F.lit, sorted(set(r["bigrams"])))).alias("bigrams"),
+                F.lit(len(r["bigrams"])).alias("length"),
+                F.lit(math.floor(len(r["bigrams"]) * factor)).alias("longest"),
+                F.lit(math.ceil(len(set(r["bigrams"])) / factor)).alias("needed"),
+            )
+            for r in known
+        )
     )
-    best = sized.withColumn("best", F.array_max(dice)).where(F.col("best.likeness") >= least)
-    return best.select("doc_id", "passage", "best.licence", "best.likeness", F.btrim("statement").alias("statement"))
+    every = F.array(*map(F.lit, sorted({pair for r in known for pair in r["bigrams"]})))
+    held = F.array_intersect(_let(_words(F.col("text")), _bigrams), every)
+    near = _let(held, lambda pairs: F.filter(texts, lambda t: F.size(F.array_intersect(t["bigrams"], pairs)) >= t["needed"]))
+    likely = docs.select("doc_id", "text", F.explode(F.array(near)).alias("near")).where(F.size("near") > 0)
+
+    pieces = F.split("text", r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])")
+
+    def statements(pieces: Column) -> Column:
+        runs = _let(_places(pieces), lambda places: F.flatten(F.transform("near", lambda t: _runs(places, t, least))))
+
+        def described(run: Column) -> Column:
+            text = F.array_join(F.slice(pieces, 1 - run["first"], run["last"] + run["first"] + 2), "")
+            return F.struct(
+                F.regexp_count(F.array_join(F.slice(pieces, 1, -run["first"]), ""), F.lit("\n")).alias("passage"),
+                run["licence"].alias("licence"),
+                run["likeness"].alias("likeness"),
+                F.regexp_replace(text, r"\s[^\p{L}\p{N}]*$", "").alias("statement"),
+            )
+
+        return F.transform(_apart(runs), described)
+
+    return likely.select("doc_id", F.inline(_let(pieces, statements)))

@@ -5,13 +5,31 @@ from tests.llm.rows import documents, odd_texts
 
 
 def pairs(text):
-    found = [w for w in re.split(r"[^\w]+|_", text.lower()) if w]
-    return set(zip(found, found[1:]))
+    """Neighbouring words, and whether the second is the last of its line."""
+    found = [(w, k) for k, line in enumerate(text.split("\n")) for w in re.split(r"[^\w]+|_", line.lower()) if w]
+    return [((a, b), k != after) for (a, _), (b, k), (_, after) in zip(found, found[1:], [*found[2:], ("", None)])]
 
 
-def likeness(a, b):
-    a, b = pairs(a), pairs(b)
-    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0
+def plain_statements(text):
+    """Every run of words against every wording; of those that overlap, the heaviest stays."""
+    here, runs = pairs(text), []
+    for name, wording in TEMPLATES:
+        length = len(pairs(wording))
+        known = {pair for pair, _ in pairs(wording)}
+        for i in (i for i, (pair, _) in enumerate(here) if pair in known):
+            best = (0, 0, 0)
+            for j in range(i, min(len(here), i + length * 3 // 2)):
+                if j - i + 1 >= length or here[j][1]:
+                    run = {pair for pair, _ in here[i : j + 1]}
+                    shared = len(run & known)
+                    best = max(best, (2 * shared / (len(run) + len(known)), j, 3 * shared - len(run) - len(known)))
+            if best[0] >= 0.8:
+                runs.append((best[2], best[0], name, -i, best[1]))
+    kept = []
+    for run in sorted(runs, reverse=True):
+        if all(-run[3] > k[4] or -k[3] > run[4] for k in kept):
+            kept.append(run)
+    return sorted((name, likeness) for _, likeness, name, _, _ in kept)
 
 
 def test_statements_match_a_plain_comparison(spark):
@@ -22,15 +40,24 @@ def test_statements_match_a_plain_comparison(spark):
     texts += ["rights reserved", "All rights reserved. 2024", "all rights", *odd_texts()]
     found = {}
     for r in licence_statements(documents(spark, texts)).collect():
-        found.setdefault(r["doc_id"], {})[r["passage"]] = (r["likeness"], r["licence"])
+        found.setdefault(r["doc_id"], []).append((r["licence"], r["likeness"]))
     for i, text in enumerate(texts):
-        want = {}
-        for k, line in enumerate((text or "").split("\n")):
-            best = max((likeness(line, wording), name) for name, wording in TEMPLATES)
-            if best[0] >= 0.8:
-                want[k] = best
-        lines = {k: v for k, v in found.get(i, {}).items() if k < len((text or "").split("\n"))}
-        assert lines == want, text
+        assert sorted(found.get(i, [])) == plain_statements(text or ""), text
+
+
+def test_statements_within_a_line_are_found(spark):
+    notice = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 100)
+    texts = ["Copyright 2024 Acme Inc. All rights reserved.", f"About us. {notice} " + "and more words " * 500 + "All rights reserved. Bye"]
+    rows = licence_statements(documents(spark, ["\n".join(["Intro", text]) for text in texts])).collect()
+    assert sorted((r["doc_id"], r["passage"], r["licence"], r["likeness"], r["statement"]) for r in rows) == [
+        (0, 1, "all-rights-reserved", 1.0, "All rights reserved."),
+        (1, 1, "MIT", 1.0, notice),
+        (1, 1, "all-rights-reserved", 1.0, "All rights reserved."),
+    ]
+
+
+def test_another_version_is_not_taken_for_a_known_one(spark):
+    assert licence_statements(documents(spark, ["It is licensed under the Apache License, Version 1.1, as before."])).count() == 0
 
 
 def test_a_wrapped_notice_is_found_as_a_paragraph(spark):
