@@ -10,13 +10,58 @@ text to reach the likeness and are passed over after one look.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_LIKENESS = 0.8
 
+GNU_LICENCES = [
+    ("GPL", "General Public License", ["1", "2", "3"]),
+    ("LGPL", "Library General Public License", ["2"]),
+    ("LGPL", "Lesser General Public License", ["2.1", "3"]),
+    ("AGPL", "Affero General Public License", ["3"]),
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    """The short and the standard notices of the GNU licences."""
+    for short, name, versions in GNU_LICENCES:
+        for version in versions:
+            licence = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            yield licence, f"This work is licensed under the GNU {name}, version {version}."
+            for work in ("program", "library"):
+                terms = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+                yield licence, f"{terms} version {version} as published by the Free Software Foundation."
+                yield licence, (
+                    f"{terms} as published by the Free Software Foundation, either version {version} of the License, or (at "
+                    "your option) any later version."
+                )
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """The short and the standard notices of the Creative Commons licences."""
+    for terms, name in CREATIVE_COMMONS.items():
+        for version, scope in CREATIVE_COMMONS_VERSIONS.items():
+            licence = f"CC-{terms}-{version}"
+            # Up to version 3.0 it was called NoDerivs, and came before NonCommercial in the first.
+            named = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            if version == "1.0":
+                named = named.replace("NonCommercial-NoDerivs", "NoDerivs-NonCommercial")
+            yield licence, f"Licensed under CC {terms} {version}."
+            yield licence, f"This work is licensed under a Creative Commons {named} {version} {scope} License."
+
+
 #: Licence and wording, one paragraph each: short notices as sites print them, and the paragraphs that identify a licence text.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,20 +75,17 @@ TEMPLATES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons Zero 1.0 Universal License."),
+    ("CC0-1.0", "This work is marked with CC0 1.0 Universal."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work."),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide. This software is distributed without any warranty.",
     ),
+    *_creative_commons(),
+    *_gnu(),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "

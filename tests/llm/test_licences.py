@@ -60,6 +60,28 @@ def test_another_version_is_not_taken_for_a_known_one(spark):
     assert licence_statements(documents(spark, ["It is licensed under the Apache License, Version 1.1, as before."])).count() == 0
 
 
+def test_each_notice_gets_its_own_licence(spark):
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    later = "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cc = "This work is licensed under a Creative Commons Attribution"
+    notices = [
+        ("GPL-2.0", f"This program {free} General Public License {later.format(2)}"),
+        ("GPL-3.0", f"Our tool {free} General Public License {later.format(3)}"),
+        ("LGPL-2.0", f"This library {free} Library General Public License {later.format(2)}"),
+        ("LGPL-2.1", f"This library {free} Lesser General Public License {later.format(2.1)}"),
+        ("LGPL-3.0", f"This program {free} Lesser General Public License {later.format(3)}"),
+        ("AGPL-3.0", f"This program {free} Affero General Public License {later.format(3)}"),
+        ("CC-BY-ND-4.0", f"{cc}-NoDerivatives 4.0 International License."),
+        ("CC-BY-NC-SA-3.0", f"{cc}-NonCommercial-ShareAlike 3.0 Unported License."),
+        ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+        ("CC0-1.0", "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work."),
+        *TEMPLATES,
+    ]
+    texts = [f"About this page: {notice} Read on below." for _, notice in notices]
+    found = sorted((r["doc_id"], r["licence"]) for r in licence_statements(documents(spark, texts)).collect())
+    assert found == [(i, licence) for i, (licence, _) in enumerate(notices)]
+
+
 def test_a_wrapped_notice_is_found_as_a_paragraph(spark):
     notice = dict((name, text) for name, text in TEMPLATES)["MIT"]
     wrapped = re.sub(r"((?:\S+ ){8})", r"\1\n", notice)
