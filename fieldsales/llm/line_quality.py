@@ -8,7 +8,7 @@ runs as column expressions and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.session import stored
@@ -16,6 +16,7 @@ from fieldsales.session import stored
 WHITE_SPACE = " \t\n\x0b\f\r"
 WHITE_SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5
+HALF = 0xFFFFFFFF
 
 #: A line counts as boilerplate from so many documents of one host on.
 MAX_DOCUMENTS = 10
@@ -38,8 +39,23 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(WHITE_SPACE)), WHITE_SPACES, " ")))
 
 
+def _marks(line: Column) -> Column:
+    """The least and the greatest hash of a line's neighbouring words; a small edit rarely changes both."""
+    pairs = F.transform(
+        F.array(_words(F.lower(line))),
+        lambda words: F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), lambda a, b: F.hash(a, b).cast("bigint")),
+    )
+    # Both in one number, half each, to keep the rows of lines small.
+    both = F.transform(pairs, lambda p: F.shiftleft(F.array_min(p), 32).bitwiseOR(F.array_max(p).bitwiseAND(F.lit(HALF))))
+    return F.get(both, F.lit(0))
+
+
+def _halves(marks: Column) -> Column:
+    return F.explode(F.array(F.shiftrightunsigned(marks, 32), marks.bitwiseAND(F.lit(HALF))))
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
-    """Add the counts of each document's own text, and its lines as ``_lines`` (hash, words).
+    """Add the counts of each document's own text, and its lines as ``_lines`` (hash, words, marks).
 
     ``n_repeat_words`` counts words in runs of five that occur twice or more
     in the text: the runs' hashes are sorted with their places, equal
@@ -71,26 +87,36 @@ def text_counts(docs: DataFrame) -> DataFrame:
             "n_symbols": symbols.cast("bigint"),
             "n_dup_lines": (F.size("_text_lines") - F.size(F.array_distinct("_text_lines"))).cast("bigint"),
             "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("bigint"),
-            "_lines": F.transform("_text_lines", lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).alias("words"))),
+            "_lines": F.transform("_text_lines", lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).alias("words"), _marks(x).alias("marks"))),
         }
     ).drop("_words", "_text_lines", "_runs", "_sorted")
 
 
 def boilerplate_lines(lines: DataFrame, max_documents: int) -> DataFrame:
-    """Lines (``host, line``) that at least ``max_documents`` documents of a host share and that are not their content.
+    """Lines (``host, line``) that at least ``max_documents`` documents of a host share.
 
-    ``lines`` has a row for each line of each document: ``host, line, words``, the
-    document's ``text_key`` and its ``text_words``.  Copies of one text count as one
-    document.  Lightly edited copies of a page share most of their lines too,
-    but have hardly any words beside them; so a line only counts if at least half of
-    its documents consist mostly of lines of their own.
+    ``lines`` has a row for each line of each document: ``host, line, words, marks``, and the
+    document's ``text_key`` and ``text_words``.  Copies of one text count as one document, and so do lightly edited
+    copies: texts of mostly shared lines whose others are edits of shared lines, which keep one of their ``marks``.
+    A page with a menu and a few words of its own is a document like any other.
     """
     texts = lines.distinct()
-    often = texts.groupBy("host", "line").count().where(F.col("count") >= max_documents).select("host", "line")
-    shared = texts.join(often, ["host", "line"])
-    shared_words = F.sum("words").over(Window.partitionBy("host", "text_key"))
-    own = shared.withColumn("mostly_own", (2 * shared_words <= F.col("text_words")).cast("int"))
-    return own.groupBy("host", "line").agg(F.avg("mostly_own").alias("own")).where("own >= 0.5").select("host", "line")
+    often = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.first("marks").alias("marks")).where(F.col("texts") >= max_documents)
+    shared = texts.drop("marks").join(often.drop("marks"), ["host", "line"])
+    # The commonest line names a group of copies: few of them have edited that one.
+    pages = (
+        shared.groupBy("host", "text_key", "text_words")
+        .agg(F.sum("words").alias("shared_words"), F.max(F.struct("texts", "line"))["line"].alias("commonest"))
+        .where("2 * shared_words > text_words")
+        .select("host", "text_key", "commonest")
+    )
+    known = often.select("host", _halves(F.col("marks")).alias("mark")).distinct().withColumn("known", F.lit(1))
+    marked = texts.join(pages.drop("commonest"), ["host", "text_key"]).select("host", "text_key", "line", "words", _halves(F.col("marks")).alias("mark"))
+    alike = marked.join(known, ["host", "mark"], "left").groupBy("host", "text_key", "line", "words").agg(F.max("known").alias("known"))
+    copies = alike.groupBy("host", "text_key").agg(F.count("known").alias("known"), F.count(F.lit(1)).alias("all")).where("known = all")
+    named = pages.join(copies.select("host", "text_key"), ["host", "text_key"]).select("host", "text_key", "commonest")
+    counted = shared.join(named, ["host", "text_key"], "left").select("host", "line", F.coalesce("commonest", "text_key").alias("document")).distinct()
+    return counted.groupBy("host", "line").count().where(F.col("count") >= max_documents).select("host", "line")
 
 
 def _judged(docs: DataFrame, columns: list[str], host: str, max_documents: int, least_kept: float) -> DataFrame:
@@ -100,7 +126,7 @@ def _judged(docs: DataFrame, columns: list[str], host: str, max_documents: int,
     counted = stored(text_counts(rows).drop("text").withColumn("row", F.monotonically_increasing_id()), "line-quality")
     lines = counted.select("row", "host", F.xxhash64("_lines").alias("text_key"), F.col("n_words").alias("text_words"), F.inline("_lines"))
     removed = (
-        lines.join(boilerplate_lines(lines.drop("row"), max_documents), ["host", "line"])
+        lines.drop("marks").join(boilerplate_lines(lines.drop("row"), max_documents), ["host", "line"])
         .groupBy("row")
         .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     )

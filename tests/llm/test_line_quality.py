@@ -51,6 +51,16 @@ def test_shared_lines_go_and_documents_of_nothing_else_are_rejected(spark):
     assert all(cleaned[len(pages) + len(menus) + i] == text for i, text in enumerate(copies))
 
 
+def test_a_menu_goes_from_any_number_of_short_pages(spark):
+    rng = random.Random(4)
+    menu = [" ".join(words(rng, 8)) for _ in range(5)]
+    stubs = ["\n".join([*menu, " ".join(words(rng, 5))]) for _ in range(100)]
+    articles = ["\n".join([*menu, *(" ".join(words(rng, 15)) for _ in range(6))]) for _ in range(90)]
+    for texts in (stubs + articles, stubs):
+        verdicts = {r["doc_id"]: (r["kept"], r["removed_words"]) for r in quality_verdicts(documents(spark, texts)).collect()}
+        assert [verdicts[i] for i in range(len(texts))] == [(i >= len(stubs), 40) for i in range(len(texts))]
+
+
 def test_hosts_are_counted_apart(spark):
     pages, menus, _ = site(random.Random(3))
     texts = pages + menus
