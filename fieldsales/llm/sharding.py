@@ -1,80 +1,70 @@
-"""Shards of near equal size that keep linked documents together, by balanced label propagation.
+"""Shards of near equal size that keep documents with equal texts together.
 
-Every document starts on a shard of its own hash.  In each round the
-documents look where those they are linked to lie, by size, and ask to move
-to the shard that holds most of them; a shard takes in only as many as fit
-its quota.  Documents without links go last and fill the shards up evenly.
+The copies of a text form a group.  Large groups are placed one by one, largest first, each
+on the shard with the most room; one that fits nowhere is split over as few
+shards as can be.  All other documents fall into buckets by the hash of their text, so that
+copies share a bucket, and whole buckets fill the shards up evenly.
 
-Quotas are kept with histograms: documents fall into a fixed number of
-buckets by hash, and the running size over a shard's buckets tells how many
-of them fit.  So no shard's documents are ever sorted or gathered in one task.
+A group is large from a thousandth of a shard on, so there are few of them however many
+documents there are, and no shard's documents are ever sorted or gathered in one task.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.session import stored
 
-#: Hash buckets per shard for quotas: what a shard takes is right to one part in so many.
+#: Hash buckets per shard, and per split group: sizes are right to one part in so many.
 BUCKETS = 1024
 #: Documents numbered together by one task, on average.
 SLOT_ROWS = 1000
 
 
-def _bucket(buckets: int, *salt: int) -> Column:
-    return F.pmod(F.xxhash64("row", *(F.lit(s) for s in salt)), F.lit(buckets))
+def _bucket(buckets: int, of: str = "row") -> Column:
+    return F.pmod(F.xxhash64(of), F.lit(buckets))
 
 
-def propagate(linked: DataFrame, room: dict[int, int], rounds: int) -> DataFrame:
-    """Move linked rows (``row, link, size, shard``) towards the shards that hold most of their link group.
+def place_groups(groups: list[tuple[int, int, int]], quota: int, shards: int) -> dict[int, list[tuple[int, int]]]:
+    """Shards for groups of equal documents (``link, documents, size of each``): ``(shard, documents)`` for each link."""
+    heap = [(-quota, shard) for shard in range(shards)]
+    places = defaultdict(list)
+    for link, left, size in sorted(groups, key=lambda g: (-g[1] * g[2], g[0])):
+        while left:
+            room, shard = heap[0]
+            taken = min(left, max(1, -room // size))
+            heapq.heapreplace(heap, (room + taken * size, shard))
+            places[link].append((shard, taken))
+            left -= taken
+    return places
 
-    ``room`` is the size each shard may hold.  Stops when no row can move
-    any more, or after ``rounds``; each further round joins what the last
-    could not, so fewer rounds cost more cut links but lose no document.
-    """
-    for turn in range(rounds):
-        load = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
-        free = [(shard, most - load.get(shard, 0)) for shard, most in room.items()]
-        spare = linked.sparkSession.createDataFrame(
-            [(shard, left, 100 * left > room[shard]) for shard, left in free], "shard int, free bigint, roomy boolean"
-        )
-        held = linked.groupBy("link", "shard").agg(F.sum("size").alias("held"))
-        # Only shards with room (a hundredth of their quota at least) attract, and only those that hold more than the documents' own shard.
-        best = held.join(F.broadcast(spare.where("roomy")), "shard").groupBy("link").agg(F.max(F.struct("held", "shard")).alias("best"))
-        wishes = held.join(best, "link").where(F.col("best") > F.struct("held", "shard")).select("link", "shard", F.col("best.shard").alias("goal"))
-        asked = linked.join(wishes, ["link", "shard"], "left").withColumn("bucket", _bucket(BUCKETS, turn))
-        asked = stored(asked, "shard-moves")
-        fits = (
-            asked.where(F.col("goal").isNotNull())
-            .groupBy("goal", "bucket")
-            .agg(F.sum("size").alias("n"))
-            .withColumn("n", F.sum("n").over(Window.partitionBy("goal").orderBy("bucket")))
-            .join(F.broadcast(spare.toDF("goal", "free", "roomy")), "goal")
-            .where(F.col("n") <= F.col("free"))
-            .groupBy("goal")
-            .agg(F.max("bucket").alias("last"))
-        )
-        limits = {r["goal"]: r["last"] for r in fits.collect()}
-        if not limits:
-            return linked
-        taken = F.broadcast(linked.sparkSession.createDataFrame(list(limits.items()), "goal int, last bigint"))
-        moved = F.when(F.col("bucket") <= F.col("last"), F.col("goal")).otherwise(F.col("shard"))
-        linked = asked.join(taken, "goal", "left").select("row", "link", "size", moved.alias("shard"))
-    return linked
-
-
-def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 6) -> DataFrame:
+
+def _split(parts: list[tuple[int, int]], buckets: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Deal a group's buckets (``bucket, documents``) to its parts (``shard, documents``), each to the one that lacks most."""
+    heap = [(-documents, shard) for shard, documents in parts]
+    heapq.heapify(heap)
+    dealt = []
+    for bucket, documents in sorted(buckets, key=lambda b: (-b[1], b[0])):
+        lacking, shard = heap[0]
+        heapq.heapreplace(heap, (lacking + documents, shard))
+        dealt.append((bucket, shard))
+    return dealt
+
+
+def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Put every document of ``docs`` (``doc_id``, ``text``) on a shard from 0 to ``shards - 1``.
 
-    Documents with equal texts are linked.  Sizes are UTF-8 bytes plus one and come out near equal.  Columns
+    Documents with equal texts share a shard, unless there is no room for all of them on one.
+    Sizes are UTF-8 bytes plus one and come out near equal.  Columns
     ``doc_id, size, text_crc32, shard, slot``; slots number a shard's documents from
-    0 without gaps.  A null text has size 1 and links to other null texts.
+    0 without gaps.  A null text has size 1 and goes with other null texts.
     Rows that repeat an id are documents of their own.
     """
+    spark = docs.sparkSession
     rows = stored(
         docs.select(
             "doc_id",
@@ -86,23 +76,34 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = 6) -> DataF
     )
     totals = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     quota, slices = -(-totals[0] // shards), 1 + totals[1] // (SLOT_ROWS * shards)
-    shared = rows.groupBy("link").count().where("count > 1").select("link")
-    linked = rows.join(shared, "link").select("row", "link", "size", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
-    linked = stored(propagate(stored(linked, "linked-rows"), dict.fromkeys(range(shards), quota), rounds), "linked-shards")
 
-    # Whole buckets of unlinked documents, largest first, each to the shard with the most room left.
-    alone = rows.join(linked.select("row"), "row", "left_anti").withColumn("bucket", _bucket(BUCKETS * shards))
-    load = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
+    groups = rows.groupBy("link").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+    large = groups.where((F.col("n") > 1) & (F.col("n") * F.col("size") * BUCKETS > quota))
+    places = place_groups([(r["link"], r["n"], r["size"]) for r in large.collect()], quota, shards)
+    whole = spark.createDataFrame([(link, parts[0][0]) for link, parts in places.items() if len(parts) == 1], "link bigint, whole int")
+    cut = spark.createDataFrame([(link,) for link, parts in places.items() if len(parts) > 1], "link bigint")
+    buckets = defaultdict(list)
+    for r in rows.join(F.broadcast(cut), "link").groupBy("link", _bucket(BUCKETS).alias("part")).count().collect():
+        buckets[r["link"]].append((r["part"], r["count"]))
+    dealt = [(link, part, shard) for link, found in buckets.items() for part, shard in _split(places[link], found)]
+    split = spark.createDataFrame(dealt, "link bigint, part bigint, split int")
+    keyed = rows.withColumns({"part": _bucket(BUCKETS), "bucket": _bucket(BUCKETS * shards, "link")})
+    grouped = keyed.join(F.broadcast(whole), "link", "left").join(F.broadcast(split), ["link", "part"], "left")
+    grouped = grouped.withColumn("placed", F.coalesce("whole", "split")).drop("whole", "split", "part")
+
+    # Whole buckets of the other documents, largest first, each to the shard with the most room left.
+    sizes = grouped.groupBy("placed", F.when(F.col("placed").isNull(), F.col("bucket")).alias("bucket")).agg(F.sum("size").alias("n")).collect()
+    load = {r["placed"]: r["n"] for r in sizes if r["placed"] is not None}
     heap = sorted((load.get(shard, 0), shard) for shard in range(shards))
-    places = []
-    for size, bucket in sorted(((r["n"], r["bucket"]) for r in alone.groupBy("bucket").agg(F.sum("size").alias("n")).collect()), reverse=True):
+    filling = []
+    for size, bucket in sorted(((r["n"], r["bucket"]) for r in sizes if r["placed"] is None), reverse=True):
         full, shard = heap[0]
         heapq.heapreplace(heap, (full + size, shard))
-        places.append((bucket, shard))
-    filled = docs.sparkSession.createDataFrame(places, "bucket bigint, shard int")
-    placed = alone.join(F.broadcast(filled), "bucket").select("row", "shard").unionByName(linked.select("row", "shard"))
+        filling.append((bucket, shard))
+    filled = spark.createDataFrame(filling, "bucket bigint, filled int")
+    placed = grouped.join(F.broadcast(filled), "bucket", "left").withColumn("shard", F.coalesce("placed", "filled"))
 
-    sharded = rows.join(placed, "row").withColumn("slice", _bucket(slices))
+    sharded = placed.withColumn("slice", _bucket(slices))
     sizes = sharded.groupBy("shard", "slice").count()
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin"))

@@ -34,6 +34,19 @@ def test_sizes_are_even_and_copies_stay_together(spark):
     assert sum(len(places[copy]) > 1 for copy in copies) <= 3
 
 
+def test_copies_stay_together_when_all_texts_are_copied(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, rng.randint(5, 60))) for _ in range(2000)]
+    often = [" ".join(words(rng, 30)) for _ in range(100)]
+    for copied in (texts * 2, often * 40 + texts[:400]):
+        sizes, places = Counter(), defaultdict(set)
+        for r in balanced_shards(documents(spark, copied), shards=16).collect():
+            sizes[r["shard"]] += r["size"]
+            places[copied[r["doc_id"]]].add(r["shard"])
+        assert max(sizes.values()) <= 1.02 * min(sizes.values())
+        assert sum(len(found) - 1 for found in places.values()) < 16
+
+
 def test_a_group_larger_than_a_shard_is_split_over_few(spark):
     rng = random.Random(7)
     texts = ["one text, copied often"] * 1000 + [" ".join(words(rng, 5)) for _ in range(1500)]
