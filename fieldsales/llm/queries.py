@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldsales.llm import (
     chat_roles,
     decontamination,
+    lexical_search,
     licences,
     line_quality,
     packing,
@@ -18,7 +19,7 @@ from fieldsales.llm import (
     url_rules,
 )
 from fieldsales.llm.tokens import tokenizer_file
-from fieldsales.session import scratch_path
+from fieldsales.session import scratch_path, stored
 
 
 URL_RULES = [
@@ -92,3 +93,9 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every turn of every conversation with its repaired role and its part of the rendered chat."""
     return chat_roles.repair_roles(_table(spark, sf_dir, "conversations"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    index = stored(lexical_search.build_index(_table(spark, sf_dir, "documents")), "search-index")
+    return lexical_search.search(index, _table(spark, sf_dir, "benchmark"), best=10)
