@@ -12,6 +12,7 @@ from fieldsales.llm import (
     licences,
     line_quality,
     packing,
+    personal_data,
     sharding,
     simhash,
     token_files,
@@ -99,3 +100,12 @@ def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that rank highest for the words of each benchmark item."""
     index = stored(lexical_search.build_index(_table(spark, sf_dir, "documents")), "search-index")
     return lexical_search.search(index, _table(spark, sf_dir, "benchmark"), best=10)
+
+
+def personal_data_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document; the counts and the digest are of the usual notations."""
+    docs = _table(spark, sf_dir, "documents")
+    found = personal_data.personal_data(docs, personal_data.train(docs))
+    listed = {c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for c in ("base", "spans")}
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed["base"], 256).alias("base_sha256"), listed["spans"].alias("spans"))
