@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsales.columns import RAW_COLUMNS
+from fieldsales.plans.storage import is_folder
 
 # Header names of the original single-file export, mapped to our raw columns.
 EXPORT_HEADERS = {
@@ -31,28 +34,46 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+FILE_SYSTEM = r"^[\w.+-]+:(//[^/]*)?"
+
+
+def place(path: str) -> str:
+    """A path without its file system."""
+    return re.sub(FILE_SYSTEM, "", path).rstrip("/")
+
+
+def file_place() -> Column:
+    """The same for the file that each row of a scan comes from."""
+    bare = F.regexp_replace("_metadata.file_path", FILE_SYSTEM, "")
+    return F.url_decode(F.replace(bare, F.lit("+"), F.lit("%2B")))
+
+
 def read_export_csv(
     spark: SparkSession,
     path: str,
     headers: Mapping[str, str] | None = None,
     multi_line: bool = False,
+    landing: str | None = None,
 ) -> DataFrame:
     """Read CSV export files into raw export rows (all text, as exported).
 
     Every column is read as text and selected by header name, so reordered or
     extra columns change nothing and a missing required column is an error.
-    All files of one read must have the same header; read exports with
-    different headers one by one and union them.
+    All files of one read must have the same header; ``csv_exports`` loads
+    files with different ones.
     Doubled quotes inside quoted fields are unescaped.  ``source_file`` is the
-    file name and ``row_no`` the 1-based row position within its file;
+    file's path below the ``landing`` folder (by default ``path`` or the folder it is in)
+    and ``row_no`` the 1-based row position within its file;
     ``loaded_at`` is the file's modification time unless a column carries it.
-    Files without a ``line_id`` column get ids made from file name and row
+    Files without a ``line_id`` column get ids made from ``source_file`` and row
     position: a row keeps its id in every load, and rows of different files differ.
 
     ``multi_line`` allows line breaks inside quoted fields, at the cost of
     reading each file in one task.
     """
     headers = dict(EXPORT_HEADERS if headers is None else headers)
+    landing = landing or (path if is_folder(spark, path) else os.path.dirname(path))
+    below = len(os.path.abspath(place(landing))) + 2
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
@@ -65,7 +86,7 @@ def read_export_csv(
     require_columns(renamed, ("employee_name", "shop_name", "order_date", "order_value"), "CSV export")
     with_meta = renamed.select(
         "*",
-        F.col("_metadata.file_name").alias("_file"),
+        F.substr(file_place(), F.lit(below)).alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_modified"),
         F.monotonically_increasing_id().alias("_seq"),
