@@ -10,6 +10,7 @@ Spark jobs when called.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,13 +244,19 @@ def reactivated_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lapsed_shops(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Pairs idle for over 90 days before ``as_of`` (default: the latest order date)."""
+    """Pairs idle for over 90 days before ``as_of`` (default: the latest date that is no typing error)."""
     lines = current_lines(spark, tables_dir)
     if as_of is None:
-        as_of = relationships.latest_order_date(lines)
+        as_of = relationships.last_sure_order_date(lines)
     return relationships.lapsed_shops(lines, as_of)
 
 
+def next_order_due(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """When each pair is due to order again, seen from ``as_of`` (default: the latest date that is no typing error)."""
+    lines = current_lines(spark, tables_dir)
+    return relationships.next_order_due(lines, as_of or relationships.last_sure_order_date(lines))
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relationships.cohort_retention(current_lines(spark, tables_dir))
 
@@ -507,15 +514,32 @@ def shop_master_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Predictive views
 
 
+def _say(text: str) -> None:
+    """A job's findings beside its table, for whoever runs it."""
+    print(text, file=sys.stderr)
+
+
 def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeat-order scores of newly won pairs; the held-out AUC is logged."""
-    return models.repeat_purchase_model(current_lines(spark, tables_dir)).scores
+    """Repeat-order scores of newly won pairs; tells the area under the ROC curve on held-out pairs."""
+    model = models.repeat_purchase_model(current_lines(spark, tables_dir))
+    _say(f"repeat purchase model: area under the ROC curve on held-out pairs {model.test_auc}")
+    return model.scores
 
 
 def shop_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Churn scores of pairs active in the latest months; the held-out AUC is logged."""
-    return models.shop_churn_model(current_lines(spark, tables_dir), master.read_shops(spark, tables_dir)).scores
+    """Churn scores of pairs active in the latest months; tells the area under the ROC curve on held-out months."""
+    model = models.shop_churn_model(current_lines(spark, tables_dir), master.read_shops(spark, tables_dir))
+    _say(f"shop churn model: area under the ROC curve on held-out months {model.test_auc}")
+    return model.scores
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales forecast on three held-out months; tells its total error and that of repeating the last month."""
+    tested = stored(models.forecast_backtest(_stored_lines(spark, tables_dir)), "forecast-backtest")
+    forecast, naive = models.total_errors(tested)
+    _say(f"sales forecast: total error {forecast:.2f}, of repeating the last month {naive:.2f}")
+    return tested
 
 
 def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.monthly_sales_forecast(current_lines(spark, tables_dir))
+    return models.monthly_sales_forecast(_stored_lines(spark, tables_dir))

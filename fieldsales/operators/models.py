@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import statistics
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from fieldsales.columns import SUM_TYPE
 from fieldsales.functions.dates import month_text
 from fieldsales.operators.classify import PAIR, shop_days
-from fieldsales.operators.monthly import monthly_report
+from fieldsales.operators.monthly import monthly_report, monthly_sales
+from fieldsales.operators.relationships import last_sure_order_date
 from fieldsales.profiles import REPORT
 from fieldsales.session import stored
 
@@ -65,6 +67,10 @@ def _month_index(c: F.Column) -> F.Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
+def _month_name(index: str) -> F.Column:
+    return F.date_format(F.make_date((F.col(index) / 12).cast("int"), (F.col(index) % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM")
+
+
 def repeat_purchase_model(lines: DataFrame, window_months: int = 3, test_months: int = 12) -> ScoredModel:
     """Score newly won pairs on ordering again within ``window_months`` of their first month.
 
@@ -142,7 +148,8 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     pm = days.groupBy(*PAIR, _month_index(F.col("order_date")).alias("_m")).agg(
         F.sum("lines").alias("_lines"), F.sum("day_value").alias("_value")
     )
-    last_m = pm.agg(F.max("_m")).first()[0]
+    sure = last_sure_order_date(lines)
+    last_m = sure.year * 12 + sure.month - 1 if sure else None
     if last_m is None:
         empty = pm.select(*PAIR, F.lit(None).cast("string").alias("cutoff_month"), F.lit(None).cast("double").alias("churn_score")).limit(0)
         return ScoredModel(empty, None)
@@ -193,46 +200,101 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     return ScoredModel(out, auc)
 
 
-def monthly_sales_forecast(lines: DataFrame, horizon: int = 3, memory: float = 0.8) -> DataFrame:
-    """Each employee's sales and new-business value for the ``horizon`` months after the latest landing month.
+#: How much a month counts against the next, in an employee's share and in the level of the whole company.
+SHARE_MEMORY, LEVEL_MEMORY = 0.8, 0.5
+
 
-    The forecast is the employee's level times the season of the month ahead.
-    The season of a calendar month is its share of a usual month over all
-    employees and years.  The level is the mean of the employee's whole
-    gap-free series, idle months as zero, without its season; each month
-    counts ``memory`` times as much as the next.  Months after the latest
-    landing month are typing errors and are left out, so one mistyped year
-    changes nothing.  Forecasts are never negative and are rounded to cents.
+def usual_seasons(totals: dict[int, float], last: int, years: int = 5) -> list[float]:
+    """Each calendar month against the year around it, from ``totals`` by month up to ``last``.
+
+    A season counts as far as the years agree on it, and not at all before there are two.
     """
-    monthly = stored(monthly_report(lines, REPORT).select("employee", "year_month", *FORECAST), "forecast-months")
-    landed = lines.agg(F.max(_month_index(F.col("loaded_at")))).first()[0] or 0
-    values = monthly.withColumn("_t", _month_index(F.to_date(F.concat("year_month", F.lit("-01"))))).where(F.col("_t") <= landed)
-
-    # At most one row for each month of the calendar, and twelve of them after the second step.
-    totals = values.groupBy("_t").agg(*(F.sum(c).cast("double").alias(c) for c in FORECAST))
-    usual = totals.agg(*(F.avg(c).alias(f"_{c}") for c in FORECAST))
-    seasons = totals.crossJoin(usual).groupBy((F.col("_t") % 12).alias("_month")).agg(
-        *(F.coalesce(F.greatest(F.avg(F.try_divide(c, f"_{c}")), F.lit(0.1)), F.lit(1.0)).alias(f"_season_{c}") for c in FORECAST)
-    )
-    grid = values.groupBy("employee").agg(F.min("_t").alias("_from")).select(
-        "employee", F.explode(F.sequence("_from", F.lit(landed))).alias("_t")
-    )
-    series = grid.join(values.drop("year_month"), ["employee", "_t"], "left").withColumn("_month", F.col("_t") % 12).join(seasons, "_month")
-    weight = F.pow(F.lit(memory), F.lit(landed) - F.col("_t"))
-    levels = series.groupBy("employee").agg(
-        F.count(F.lit(1)).cast("int").alias("history_months"),
-        *((F.sum(weight * F.coalesce(c, F.lit(0)).cast("double") / F.col(f"_season_{c}")) / F.sum(weight)).alias(f"_level_{c}") for c in FORECAST),
+    ratios: dict[int, list[float]] = {k: [] for k in range(12)}
+    for month in range(last - 12 * years + 1, last - 5):
+        around = [totals.get(month + k, 0.0) for k in range(-6, 7)]
+        mean = (sum(around) - (around[0] + around[-1]) / 2) / 12
+        if around[0] > 0 and mean > 0:
+            ratios[month % 12].append(around[6] / mean)
+    seasons = []
+    for found in ratios.values():
+        apart = statistics.fmean(found) - 1 if len(found) > 1 else 0.0
+        doubt = 4 * statistics.variance(found) / len(found) if apart else 0.0
+        seasons.append(max(1 + apart * max(0.0, 1 - doubt / apart**2), 0.1) if apart else 1.0)
+    return seasons
+
+
+def monthly_sales_forecast(lines: DataFrame, horizon: int = 3, last_month: int | None = None) -> DataFrame:
+    """Each employee's sales and new-business value for the ``horizon`` months after the last known one.
+
+    The last known month is that of ``last_sure_order_date`` (or ``last_month``, as months since year 0); later
+    ones hold typing errors only and are left out.  An employee's forecast is their share of the company's
+    recent level, times the season of the month ahead.  Shares come from the whole history, idle
+    months as zero, and recent months count most.  Forecasts are never negative and are rounded to cents.
+    """
+    if last_month is None:
+        sure = last_sure_order_date(lines)
+        last_month = sure.year * 12 + sure.month - 1 if sure else 0
+    monthly = monthly_report(lines, REPORT).select("employee", _month_index(F.to_date(F.concat("year_month", F.lit("-01")))).alias("_t"), *FORECAST)
+    values = stored(monthly.where(F.col("_t") <= last_month), "forecast-months")
+    # One row for each month of the calendar.
+    totals = {r["_t"]: r for r in values.groupBy("_t").agg(*(F.sum(c).cast("double").alias(c) for c in FORECAST)).collect()}
+    age = F.lit(last_month) - F.col("_t")
+    seasons = {c: usual_seasons({t: r[c] for t, r in totals.items()}, last_month) for c in FORECAST}
+    season = {c: F.element_at(F.array(*map(F.lit, seasons[c])), (F.col("_t") % 12 + 1).cast("int")) for c in FORECAST}
+    months = F.max(age) + 1
+    shares = stored(
+        values.groupBy("employee").agg(
+            months.cast("int").alias("history_months"),
+            *(
+                (F.sum(F.pow(F.lit(SHARE_MEMORY), age) * F.col(c).cast("double") / season[c]) * (1 - SHARE_MEMORY) / (1 - F.pow(F.lit(SHARE_MEMORY), months))).alias(f"_{c}")
+                for c in FORECAST
+            ),
+        ),
+        "forecast-shares",
     )
-    ahead = levels.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn("_t", F.lit(landed) + F.col("horizon"))
-    ahead = ahead.withColumn("_month", F.col("_t") % 12).join(seasons, "_month", "left")
-    forecast = {
-        c: F.greatest(F.col(f"_level_{c}") * F.coalesce(f"_season_{c}", F.lit(1.0)), F.lit(0.0)).cast(SUM_TYPE) for c in FORECAST
-    }
+    whole = shares.agg(*(F.sum(f"_{c}").alias(c) for c in FORECAST)).first()
+    ahead = shares.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn("_t", F.lit(last_month) + F.col("horizon"))
+
+    def forecast(c: str) -> F.Column:
+        recent = sum(LEVEL_MEMORY ** (last_month - t) * r[c] / seasons[c][t % 12] for t, r in totals.items()) * (1 - LEVEL_MEMORY)
+        return F.greatest(F.col(f"_{c}") * season[c] * (recent / whole[c] if whole[c] else 0.0), F.lit(0.0)).cast(SUM_TYPE)
+
     return ahead.select(
         "employee",
-        F.date_format(F.make_date((F.col("_t") / 12).cast("int"), (F.col("_t") % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM").alias("year_month"),
+        _month_name("_t").alias("year_month"),
         F.col("horizon").cast("int").alias("horizon"),
-        forecast["total_sales"].alias("forecast_sales"),
-        forecast["new_order_value"].alias("forecast_new_value"),
+        forecast("total_sales").alias("forecast_sales"),
+        forecast("new_order_value").alias("forecast_new_value"),
         "history_months",
     )
+
+
+def forecast_backtest(lines: DataFrame, months: int = 3) -> DataFrame:
+    """The forecast of the last known ``months``, made without them, beside actual sales and the last month before them.
+
+    One row for each of these months and each employee with sales before them.
+    """
+    sure = last_sure_order_date(lines)
+    last = sure.year * 12 + sure.month - 1 if sure else months
+    cut = last - months
+    past = lines.where(_month_index(F.col("order_date")) <= cut)
+    forecast = monthly_sales_forecast(past, months, cut)
+    sales = monthly_sales(lines, REPORT).where(F.col("year_month").between(*(F.lit(f"{t // 12:04}-{t % 12 + 1:02}") for t in (cut, last))))
+    sales = stored(sales, "backtest-sales")
+    naive = sales.where(F.col("year_month") == f"{cut // 12:04}-{cut % 12 + 1:02}").select("employee", F.col("total_sales").alias("naive"))
+    return (
+        forecast.join(sales, ["employee", "year_month"], "left")
+        .join(naive, "employee", "left")
+        .select(
+            "employee",
+            "year_month",
+            *(F.coalesce(c, F.lit(0)).cast(SUM_TYPE).alias(name) for c, name in (("total_sales", "actual_sales"), ("naive", "naive_sales"))),
+            F.col("forecast_sales").cast("double").alias("forecast_sales"),
+        )
+    )
+
+
+def total_errors(backtest: DataFrame) -> tuple[float, float]:
+    """The summed absolute errors of the forecast and of repeating the last known month."""
+    errors = (F.coalesce(F.sum(F.abs(F.col(c) - F.col("actual_sales"))), F.lit(0)).cast("double") for c in ("forecast_sales", "naive_sales"))
+    return tuple(backtest.agg(*(e.alias(str(i)) for i, e in enumerate(errors))).first())

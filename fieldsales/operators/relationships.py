@@ -116,6 +116,14 @@ def latest_order_date(lines: DataFrame) -> dt.date | None:
     return lines.agg(F.max("order_date")).first()[0]
 
 
+def last_sure_order_date(lines: DataFrame) -> dt.date | None:
+    """The latest order date among the lines that landed no earlier than they are dated.
+
+    A line dated after its own landing day is mistyped, so a wrong year cannot move this date.
+    """
+    return lines.where(F.col("order_date") <= F.to_date("loaded_at")).agg(F.max("order_date")).first()[0]
+
+
 def lapsed_shops(lines: DataFrame, as_of: dt.date, min_idle_days: int = 90) -> DataFrame:
     """Pairs whose latest order on or before ``as_of`` is more than ``min_idle_days`` before it."""
     as_of_col = F.lit(as_of).cast("date")
@@ -129,6 +137,26 @@ def lapsed_shops(lines: DataFrame, as_of: dt.date, min_idle_days: int = 90) -> D
     )
 
 
+def next_order_due(lines: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """When each pair is due to order again, by the median gap between its order days up to ``as_of``.
+
+    The median is the smallest gap that at least half of the gaps do not exceed.  Pairs with a single order day have
+    no rhythm and no row.
+    """
+    as_of_col = F.lit(as_of).cast("date")
+    days = _named_days(lines).where(F.col("order_date") <= as_of_col).select(*PAIR, "order_date")
+    gap = F.datediff("order_date", F.lag("order_date").over(Window.partitionBy(*PAIR).orderBy("order_date")))
+    pairs = days.withColumn("_gap", gap).groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.max("order_date").alias("last_order_date"),
+        F.percentile_disc(0.5, "_gap").cast("int").alias("usual_gap_days"),
+    )
+    due = F.date_add("last_order_date", F.col("usual_gap_days"))
+    return pairs.where(F.col("order_days") >= 2).select(
+        *PAIR, "order_days", "last_order_date", "usual_gap_days", due.alias("due_date"), F.datediff(as_of_col, due).alias("days_overdue")
+    )
+
+
 def cohort_retention(lines: DataFrame, last_month: dt.date | None = None) -> DataFrame:
     """For each first-order month, how many pairs order again k months later."""
     if last_month is None:
@@ -273,7 +301,7 @@ FROM gaps WHERE prev IS NOT NULL AND date_diff('month', prev, month) - 1 >= 3
 """
 
 LAPSED_SHOPS_SQL = _CUR + _FIRST + _NAMED_CTE + """,
-as_of AS (SELECT max(order_date) AS d FROM current_lines)
+as_of AS (SELECT max(order_date) AS d FROM current_lines WHERE order_date <= CAST(loaded_at AS DATE))
 SELECT employee, shop, max(order_date) AS last_order_date,
        ((SELECT d FROM as_of) - max(order_date))::INTEGER AS days_since,
        coalesce(sum(order_value), 0) AS lifetime_value
@@ -282,6 +310,22 @@ GROUP BY employee, shop
 HAVING (SELECT d FROM as_of) - max(order_date) > 90
 """
 
+NEXT_ORDER_DUE_SQL = _CUR + _FIRST + _NAMED_CTE + """,
+as_of AS (SELECT max(order_date) AS d FROM current_lines WHERE order_date <= CAST(loaded_at AS DATE)),
+gaps AS (
+    SELECT *, order_date - lag(order_date) OVER (PARTITION BY employee, shop ORDER BY order_date) AS gap
+    FROM pair_days WHERE order_date <= (SELECT d FROM as_of)
+),
+ranked AS (
+    SELECT employee, shop, gap, row_number() OVER w AS place, count(*) OVER (PARTITION BY employee, shop) AS n
+    FROM gaps WHERE gap IS NOT NULL WINDOW w AS (PARTITION BY employee, shop ORDER BY gap)
+),
+usual AS (SELECT employee, shop, min(gap)::INTEGER AS gap FROM ranked WHERE 2 * place >= n GROUP BY ALL)
+SELECT g.employee, g.shop, count(*) AS order_days, max(g.order_date) AS last_order_date, u.gap AS usual_gap_days,
+       max(g.order_date) + u.gap AS due_date, ((SELECT d FROM as_of) - (max(g.order_date) + u.gap))::INTEGER AS days_overdue
+FROM gaps g JOIN usual u USING (employee, shop) GROUP BY g.employee, g.shop, u.gap
+"""
+
 COHORT_RETENTION_SQL = _CUR + _FIRST + _NAMED_CTE + """,
 cohorts AS (
     SELECT employee, shop, date_trunc('month', first_order_date) AS cohort FROM first_dates
