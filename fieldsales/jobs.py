@@ -21,13 +21,16 @@ from fieldsales.operators import (
     current,
     distribution,
     graph,
+    history,
     models,
     monthly,
     quality,
     relationships,
     roster,
     series,
+    territory,
 )
+from fieldsales.functions.amounts import sum0
 from fieldsales.plans import publish as publish_plan
 from fieldsales.plans import refresh as refresh_plan
 from fieldsales.plans import report as report_plan
@@ -56,6 +59,11 @@ def _stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(current_lines(spark, tables_dir), "current-lines")
 
 
+def _say(text: str) -> None:
+    """A job's findings beside its table, for whoever runs it."""
+    print(text, file=sys.stderr)
+
+
 # Loading and merging
 
 
@@ -339,6 +347,10 @@ def manager_rollup_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster.manager_rollup_sales(master.read_employees(spark, tables_dir), sales)
 
 
+def reassign_orphaned_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return territory.reassign_orphaned_shops(master.read_shops(spark, tables_dir), master.read_employees(spark, tables_dir))
+
+
 # Quality
 
 
@@ -365,6 +377,19 @@ def report_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_restatements(spark: SparkSession, tables_dir: str, close_day: int = 5) -> DataFrame:
+    return history.report_restatements(export_rows(spark, tables_dir), close_day)
+
+
+def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every export row went; tells the reported value, and any difference from the monthly report's total."""
+    found = stored(history.export_reconciliation(export_rows(spark, tables_dir)), "export-reconciliation")
+    accounted = found.where(F.col("fate") == "reported").agg(sum0("total_value")).first()[0]
+    total = _monthly(spark, tables_dir).agg(sum0("total_sales")).first()[0]
+    _say(f"export rows account for {accounted} of the monthly report's {total}" + (f": {total - accounted} apart" if total != accounted else ""))
+    return found
+
+
 # Estimates and samples
 
 
@@ -514,11 +539,6 @@ def shop_master_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Predictive views
 
 
-def _say(text: str) -> None:
-    """A job's findings beside its table, for whoever runs it."""
-    print(text, file=sys.stderr)
-
-
 def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat-order scores of newly won pairs; tells the area under the ROC curve on held-out pairs."""
     model = models.repeat_purchase_model(current_lines(spark, tables_dir))

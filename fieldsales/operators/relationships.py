@@ -149,7 +149,7 @@ def next_order_due(lines: DataFrame, as_of: dt.date | None) -> DataFrame:
     pairs = days.withColumn("_gap", gap).groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("order_days"),
         F.max("order_date").alias("last_order_date"),
-        F.percentile_disc(0.5, "_gap").cast("int").alias("usual_gap_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _gap)").cast("int").alias("usual_gap_days"),
     )
     due = F.date_add("last_order_date", F.col("usual_gap_days"))
     return pairs.where(F.col("order_days") >= 2).select(
