@@ -30,6 +30,7 @@ from fieldsales.operators import (
     series,
     territory,
 )
+from fieldsales.columns import FILE_ORDER
 from fieldsales.functions.amounts import sum0
 from fieldsales.plans import publish as publish_plan
 from fieldsales.plans import refresh as refresh_plan
@@ -54,9 +55,13 @@ def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.current_lines_from_export(export_rows(spark, tables_dir))
 
 
-def _stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+#: What most jobs need of a line.
+SOLD = ("line_id", "employee", "shop", "order_date", "order_value")
+
+
+def _stored_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Current lines for jobs that need them twice: cleaned and merged once, then read from the shared folder."""
-    return stored(current_lines(spark, tables_dir), "current-lines")
+    return stored(current_lines(spark, tables_dir).select(*(columns or SOLD)), "current-lines")
 
 
 def _say(text: str) -> None:
@@ -111,7 +116,7 @@ def first_line_per_shop_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_repeat_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify.unique_repeat_order_lines(_stored_lines(spark, tables_dir))
+    return classify.unique_repeat_order_lines(_stored_lines(spark, tables_dir, *SOLD, *FILE_ORDER))
 
 
 # Monthly measures
@@ -501,24 +506,29 @@ def streaming_first_orders(spark: SparkSession, tables_dir: str, store_dir: str
     return _maintained(spark, tables_dir, refresh_plan.FIRST_ORDERS, store_dir)
 
 
-def refresh_monthly_report(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
-    """Refresh a stored report from the export in landing-day batches; return the final report.
+def refresh_monthly_report(spark: SparkSession, tables_dir: str, batches: int = 4, store_dir: str | None = None) -> DataFrame:
+    """Bring a stored report up to date with the export; return it.
 
-    Rows are applied in ``batches`` consecutive ranges of landing time, as they
-    would arrive, and the stored report is refreshed after each.
+    With the ``store_dir`` of an earlier call, only rows that landed since are applied, after whatever that call left
+    undone.  They are applied in ``batches`` consecutive ranges of landing days, as they would arrive.
     """
-    rows = export_rows(spark, tables_dir)
-    store = scratch_path(spark, "refresh_monthly_report")
+    rows, store = export_rows(spark, tables_dir), store_dir or scratch_path(spark, "refresh_monthly_report")
+    lines_dir = f"{store}/{refresh_plan.LINES}"
+    last = storage.last_batch(spark, lines_dir)
+    if last is not None:
+        refresh_plan.apply_batch(spark, store, rows.limit(0), last)
+        landed = storage.read_batches(spark, lines_dir).agg(F.max("loaded_at")).first()[0]
+        # Rows of the same moment may have come later; applying a row again changes nothing.
+        rows = rows.where(F.col("loaded_at") >= F.lit(landed).cast("timestamp_ntz")) if landed else rows
     day = F.to_date("loaded_at")
     bounds = rows.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if bounds["lo"] is None:
-        return monthly.monthly_report(current_lines(spark, tables_dir), REPORT)
-    span = (bounds["hi"] - bounds["lo"]).days + 1
+        return monthly.monthly_report(current_lines(spark, tables_dir), REPORT) if last is None else refresh_plan.read_current(spark, store, refresh_plan.MONTHLY_REPORT)
+    span, first = (bounds["hi"] - bounds["lo"]).days + 1, 0 if last is None else last + 1
     for i in range(batches):
-        lo = bounds["lo"] + dt.timedelta(days=span * i // batches)
-        hi = bounds["lo"] + dt.timedelta(days=span * (i + 1) // batches)
-        batch = rows.where((day >= F.lit(lo)) & (day < F.lit(hi)))
-        refresh_plan.apply_batch(spark, store, batch, i, (refresh_plan.MONTHLY_REPORT,))
+        lo, hi = (bounds["lo"] + dt.timedelta(days=span * k // batches) for k in (i, i + 1))
+        if lo < hi:
+            refresh_plan.apply_batch(spark, store, rows.where((day >= F.lit(lo)) & (day < F.lit(hi))), first + i)
     return refresh_plan.read_current(spark, store, refresh_plan.MONTHLY_REPORT)
 
 
@@ -555,11 +565,11 @@ def shop_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales forecast on three held-out months; tells its total error and that of repeating the last month."""
-    tested = stored(models.forecast_backtest(_stored_lines(spark, tables_dir)), "forecast-backtest")
+    tested = stored(models.forecast_backtest(_stored_lines(spark, tables_dir, *SOLD, "loaded_at")), "forecast-backtest")
     forecast, naive = models.total_errors(tested)
     _say(f"sales forecast: total error {forecast:.2f}, of repeating the last month {naive:.2f}")
     return tested
 
 
 def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.monthly_sales_forecast(_stored_lines(spark, tables_dir))
+    return models.monthly_sales_forecast(_stored_lines(spark, tables_dir, *SOLD, "loaded_at"))

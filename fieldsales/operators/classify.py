@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldsales.columns import FILE_ORDER
 from fieldsales.functions.dates import month_label, month_text
 from fieldsales.operators.current import CURRENT_LINES_SQL as _CUR
+from fieldsales.session import stored
 
 PAIR = ("employee", "shop")
 
@@ -54,9 +55,14 @@ def first_order_dates(lines: DataFrame) -> DataFrame:
     )
 
 
+def _stored_firsts(lines: DataFrame) -> DataFrame:
+    """First dates as a table of their own: a join with one splits pairs with very many lines over tasks."""
+    return stored(first_order_dates(lines).select(*PAIR, "first_order_date"), "first-orders")
+
+
 def lines_with_first_order(lines: DataFrame) -> DataFrame:
     """Every line with an employee and a shop, its pair's first date and its class."""
-    firsts = first_order_dates(lines).select(*PAIR, "first_order_date")
+    firsts = _stored_firsts(lines)
     return (
         _named(lines)
         .join(firsts, list(PAIR))
@@ -107,7 +113,7 @@ def unique_repeat_order_lines(lines: DataFrame) -> DataFrame:
 
     First order dates come from all lines, not only the kept ones.
     """
-    firsts = first_order_dates(lines).select(*PAIR, "first_order_date")
+    firsts = _stored_firsts(lines)
     kept = first_line_per_shop_day(lines).where(F.col("shop").isNotNull() & F.col("order_date").isNotNull())
     return (
         kept.join(firsts, list(PAIR))

@@ -12,6 +12,7 @@ from fieldsales.operators.classify import FIRST_DATES_CTE as _FIRST
 from fieldsales.operators.classify import PAIR, first_order_dates
 from fieldsales.operators.current import CURRENT_LINES_SQL as _CUR
 from fieldsales.operators.ranking import nearest_rank_percentiles
+from fieldsales.session import stored
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -33,7 +34,8 @@ def order_value_outliers(lines: DataFrame, min_lines: int = 5, factor: int = 10)
     medians = nearest_rank_percentiles(src, list(PAIR), "order_value", {"pair_median": 0.5}).where(
         (F.col("n") >= min_lines) & (F.col("pair_median") > 0)
     )
-    joined = src.join(medians.select(*PAIR, "pair_median"), list(PAIR))
+    # Stored, so that the join can split pairs with very many lines over tasks.
+    joined = src.join(stored(medians.select(*PAIR, "pair_median"), "pair-medians"), list(PAIR))
     return joined.where(F.col("order_value") > F.col("pair_median") * factor).select(
         "line_id",
         "employee",

@@ -3,6 +3,7 @@
 import math
 import unicodedata
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -131,3 +132,10 @@ def test_forecast_covers_three_months_per_employee(spark, small_tables):
     assert set(per.values()) == {3}
     assert fc.where("forecast_sales < 0 OR forecast_new_value < 0").isEmpty()
     assert math.isfinite(float(fc.agg(F.sum("forecast_sales")).first()[0]))
+
+
+def test_quantiles_of_large_values_are_values(spark):
+    big = [Decimal("9007199254740993.11"), Decimal("-9007199254740993.13")]
+    rows = spark.createDataFrame([("Ada", v) for v in big], "employee string, order_value decimal(18,2)")
+    found = approx.approx_order_value_quantiles(rows).first()
+    assert found["p50"] in big and found["p99"] == big[0]

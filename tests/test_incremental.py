@@ -165,3 +165,16 @@ def test_an_employees_report_writes_every_table(spark, small_tables, tmp_dir):
     lines = jobs.current_lines(spark, small_tables)
     for table, job in (("new_shop_breakdown", monthly.new_shop_breakdown(lines)), ("monthly_report", monthly.monthly_report(lines, "dashboard"))):
         assert _rows(spark.read.parquet(f"{tmp_dir}/one/{table}")) == _rows(job.where(F.col("employee") == name))
+
+
+def test_a_stored_report_takes_in_only_rows_landed_since(spark, small_tables, tmp_dir):
+    rows = jobs.export_rows(spark, small_tables)
+    early = F.col("loaded_at") < F.lit("2025-06-01").cast("timestamp_ntz")
+    rows.where(early).write.parquet(f"{tmp_dir}/before/order_lines.parquet")
+    jobs.refresh_monthly_report(spark, f"{tmp_dir}/before", 1, f"{tmp_dir}/store")
+    # Only new rows are at hand now, so nothing can be computed from scratch.
+    rows.where(~early).write.parquet(f"{tmp_dir}/after/order_lines.parquet")
+    for _ in range(2):
+        found = jobs.refresh_monthly_report(spark, f"{tmp_dir}/after", 2, f"{tmp_dir}/store")
+    want = jobs.monthly_report(spark, small_tables)
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
