@@ -12,6 +12,7 @@ a conversation of any length is repaired in blocks of bounded size.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -98,6 +99,11 @@ def cheapest_states(tables: list[dict[tuple[int, int], int]], entry: int, exits:
     return states[::-1]
 
 
+def escaped(text: str) -> str:
+    """A text in which nothing reads as a marker: ``<|`` becomes ``<\\|``, and each such escape gets one more backslash."""
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+
+
 def _summaries(block: pd.DataFrame) -> pd.DataFrame:
     """The cost table of each stretch: the turns of one conversation in one block."""
     rows = [
@@ -127,7 +133,7 @@ def _rendered(block: pd.DataFrame, joints: pd.DataFrame) -> pd.DataFrame:
         repaired, names, texts = [], [], []
         for code, after, text in zip(codes, cheapest_states(tables, before, ENDS if exit_ is None else [exit_]), turns["text"]):
             _, name, empty = edits(code)[before, after]
-            text = text or ""
+            text = escaped(text or "")
             if name.startswith("merge"):
                 texts.append(f"\n{text}")
             else:
@@ -149,7 +155,8 @@ def repair_roles(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     conversation's ``rendered`` parts in the order of its turns are its
     whole text for training; ``edit`` names what was done to the turn.  Turns with the
     same number are ordered by role and text, null numbers come first, and a null text
-    is empty.  Turns without a conversation id form one conversation.
+    is empty.  Markers within a text are escaped (see ``escaped``).  Turns without a conversation id form one conversation,
+    and no turns give no rows.
     """
     ordered = turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), "role", "text", F.xxhash64("text").alias("tie"))
     order = ["conv_id", "turn", "role", "tie"]

@@ -11,12 +11,15 @@ stays within the band.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldsales.session import stored
+
 Q = 10
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.08
@@ -164,19 +167,17 @@ def passage_finder(items: list[tuple[int, str]]):
     return find
 
 
-def found_passages(text: Column, benchmark: DataFrame) -> Column:
-    """The benchmark passages in a text column (see ``passage_finder``).
+def passage_finders(benchmark: DataFrame) -> Iterator:
+    """A ``passage_finder`` for each block of the benchmark (``item_id, text``), one after the other.
 
-    ``benchmark`` has ``item_id`` and ``text``.  It is searched for in
-    blocks of bounded size, each sent to the tasks whole.
+    A block is of bounded size and sent to the tasks whole.  Every passage with a text is searched for,
+    also one without an id.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text is not null").distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
-    found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        found.append(passage_finder([(r["item_id"], normalised(r["text"])) for r in sorted(rows)])(text))
-    return F.concat(*found)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        yield passage_finder([(r["item_id"], normalised(r["text"])) for r in rows])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -187,11 +188,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text.  Documents without passages, null texts and passages shorter than
     ``Q`` characters give no rows; rows that repeat an id give theirs each.
     """
-    # Plain explode() would first filter by the search's result, and so search twice.
-    found = docs.select("doc_id", F.explode_outer(found_passages(F.col("text"), benchmark)).alias("found"))
-    return found.where("found is not null").select("doc_id", "found.*")
+    parts = []
+    for find in passage_finders(benchmark):
+        # Each block is done before the next one is read.
+        parts[-1:] = [stored(part, "found-passages") for part in parts[-1:]]
+        # Plain explode() would first filter by the search's result, and so search twice.
+        found = docs.select("doc_id", F.explode_outer(find(F.col("text"))).alias("found"))
+        parts.append(found.where("found is not null").select("doc_id", "found.*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage is found; all columns stay."""
-    return docs.where(F.size(found_passages(docs["text"], benchmark)) == 0)
+    for n, find in enumerate(passage_finders(benchmark)):
+        docs = stored(docs, "decontaminated") if n else docs
+        docs = docs.where(F.size(find(docs["text"])) == 0)
+    return docs

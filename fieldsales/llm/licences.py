@@ -60,11 +60,14 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
                 named = named.replace("NonCommercial-NoDerivs", "NoDerivs-NonCommercial")
             yield licence, f"Licensed under CC {terms} {version}."
             yield licence, f"This work is licensed under a Creative Commons {named} {version} {scope} License."
+            yield licence, f"Text is available under the Creative Commons {named} {version} License."
 
 
 #: Licence and wording, one paragraph each: short notices as sites print them, and the paragraphs that identify a licence text.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("Apache-2.0", "This project is licensed under the terms of the Apache License 2.0."),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
@@ -93,6 +96,7 @@ TEMPLATES = [
     ),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "This project is licensed under the terms of the MIT license."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

@@ -92,30 +92,51 @@ def text_counts(docs: DataFrame) -> DataFrame:
     ).drop("_words", "_text_lines", "_runs", "_sorted")
 
 
+def _copy_groups(pages: DataFrame) -> DataFrame:
+    """Name a group for pages that share most of their lines with each other: ``host, text_key, copy_of``.
+
+    ``pages`` has a row for each shared line of a page, and tells in ``edited`` if its other lines are edits of shared
+    lines, which must hold for most pages of a group.  A page is compared with those that have one of
+    its three least hashes in common.  It belongs to them if lines that half of them have make up half of it, and
+    if it is about as long as these lines.  Pages that each pick a few of many shared lines have no group.
+    """
+    words = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda n, x: n + x["words"])
+    whole = pages.groupBy("host", "text_key", "text_words", "edited").agg(F.collect_list(F.struct("line", "words")).alias("lines"))
+    near = whole.withColumn("copy_of", F.explode(F.slice(F.sort_array("lines.line"), 1, 3)))
+    counts = near.select("host", "copy_of", "edited", F.inline("lines")).groupBy("host", "copy_of", "line").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("edited").alias("n_edited"), F.max("words").alias("words")
+    )
+    # Every page of a group has the line that names it.
+    named = F.max(F.when(F.col("line") == F.col("copy_of"), F.struct("n", "n_edited"))).alias("named")
+    usual = counts.groupBy("host", "copy_of").agg(named, F.collect_list(F.struct("line", "words", "n")).alias("all"))
+    usual = usual.where("2 * named.n_edited > named.n").withColumn("size", F.col("named.n")).select("host", "copy_of", F.filter("all", lambda x: 2 * x["n"] >= F.col("size")).alias("usual"))
+    # Stored, so that the join can split a group of very many pages over tasks.
+    both = near.join(stored(usual, "usual-lines"), ["host", "copy_of"])
+    common = words(F.filter("lines", lambda x: F.array_contains("usual.line", x["line"])))
+    alike = both.where((2 * common >= words("lines")) & (10 * F.col("text_words") >= 9 * words("usual")))
+    return alike.groupBy("host", "text_key").agg(F.min("copy_of").alias("copy_of"))
+
+
 def boilerplate_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     """Lines (``host, line``) that at least ``max_documents`` documents of a host share.
 
     ``lines`` has a row for each line of each document: ``host, line, words, marks``, and the
     document's ``text_key`` and ``text_words``.  Copies of one text count as one document, and so do lightly edited
-    copies: texts of mostly shared lines whose others are edits of shared lines, which keep one of their ``marks``.
+    copies: texts of mostly shared lines whose others are edits of shared lines, which keep one of their ``marks``,
+    and which share most of their lines with each other (see ``_copy_groups``).
     A page with a menu and a few words of its own is a document like any other.
     """
     texts = lines.distinct()
     often = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.first("marks").alias("marks")).where(F.col("texts") >= max_documents)
-    shared = texts.drop("marks").join(often.drop("marks"), ["host", "line"])
-    # The commonest line names a group of copies: few of them have edited that one.
-    pages = (
-        shared.groupBy("host", "text_key", "text_words")
-        .agg(F.sum("words").alias("shared_words"), F.max(F.struct("texts", "line"))["line"].alias("commonest"))
-        .where("2 * shared_words > text_words")
-        .select("host", "text_key", "commonest")
-    )
+    often = stored(often, "shared-lines")
+    shared = texts.drop("marks").join(often.select("host", "line"), ["host", "line"])
+    pages = shared.groupBy("host", "text_key", "text_words").agg(F.sum("words").alias("shared_words")).where("2 * shared_words > text_words").select("host", "text_key")
     known = often.select("host", _halves(F.col("marks")).alias("mark")).distinct().withColumn("known", F.lit(1))
-    marked = texts.join(pages.drop("commonest"), ["host", "text_key"]).select("host", "text_key", "line", "words", _halves(F.col("marks")).alias("mark"))
+    marked = texts.join(pages, ["host", "text_key"]).select("host", "text_key", "line", "words", _halves(F.col("marks")).alias("mark"))
     alike = marked.join(known, ["host", "mark"], "left").groupBy("host", "text_key", "line", "words").agg(F.max("known").alias("known"))
-    copies = alike.groupBy("host", "text_key").agg(F.count("known").alias("known"), F.count(F.lit(1)).alias("all")).where("known = all")
-    named = pages.join(copies.select("host", "text_key"), ["host", "text_key"]).select("host", "text_key", "commonest")
-    counted = shared.join(named, ["host", "text_key"], "left").select("host", "line", F.coalesce("commonest", "text_key").alias("document")).distinct()
+    copies = alike.groupBy("host", "text_key").agg((F.count("known") == F.count(F.lit(1))).alias("edited"))
+    groups = _copy_groups(shared.join(copies, ["host", "text_key"]))
+    counted = shared.join(groups, ["host", "text_key"], "left").select("host", "line", F.coalesce("copy_of", "text_key").alias("document")).distinct()
     return counted.groupBy("host", "line").count().where(F.col("count") >= max_documents).select("host", "line")
 
 
@@ -126,7 +147,7 @@ def _judged(docs: DataFrame, columns: list[str], host: str, max_documents: int,
     counted = stored(text_counts(rows).drop("text").withColumn("row", F.monotonically_increasing_id()), "line-quality")
     lines = counted.select("row", "host", F.xxhash64("_lines").alias("text_key"), F.col("n_words").alias("text_words"), F.inline("_lines"))
     removed = (
-        lines.drop("marks").join(boilerplate_lines(lines.drop("row"), max_documents), ["host", "line"])
+        lines.drop("marks").join(stored(boilerplate_lines(lines.drop("row"), max_documents), "boilerplate"), ["host", "line"])
         .groupBy("row")
         .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     )
@@ -144,7 +165,7 @@ def quality_verdicts(
     ``base_failed``: under ten words, or over a fifth of them in repeated
     runs.  ``kept``: not ``base_failed``, and at least ``least_kept`` of the
     words lie outside lines that ``max_documents`` documents of the host share.
-    A null text has no words.  Rows that repeat an id are judged one by one.
+    A null text has no words.  Rows that repeat an id are judged one by one, and an empty table gives none.
     """
     return _judged(docs, ["doc_id"], host, max_documents, least_kept).select(
         "document.doc_id",
@@ -162,7 +183,10 @@ def quality_verdicts(
 def clean_documents(
     docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, least_kept: float = LEAST_KEPT
 ) -> DataFrame:
-    """The documents that ``quality_verdicts`` keeps, without their boilerplate lines; all columns stay."""
+    """The documents that ``quality_verdicts`` keeps, without their boilerplate lines; all columns stay.
+
+    A null text has no words, so its document goes.
+    """
     kept = _judged(docs, docs.columns, host, max_documents, least_kept).where("kept")
     own = F.filter(F.split("document.text", "\n"), lambda line: ~F.array_contains("removed_lines", _line_key(line)))
     text = F.when(F.col("removed_lines").isNull(), F.col("document.text")).otherwise(F.array_join(own, "\n"))

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from fieldsales.llm import decontamination
 from fieldsales.llm.decontamination import EDIT_RATE, aligned_edits, contaminated, decontaminate, normalised
 from tests.llm.rows import documents, odd_texts, words
 
@@ -73,3 +74,16 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert contaminated(documents(spark, odd_texts()), none).count() == 0
     assert contaminated(documents(spark, []), none).count() == 0
+
+
+def test_passages_without_an_id_count_and_blocks_add_up(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [" ".join(words(rng, 20)) for _ in range(12)]
+    benchmark = spark.createDataFrame([(None if i % 3 == 0 else i, t) for i, t in enumerate([*items, None])], "item_id bigint, text string")
+    docs = documents(spark, [f"{' '.join(words(rng, 9))} {t} {' '.join(words(rng, 9))}" for t in items] + ["clean text", None])
+    for chars in (decontamination.PASS_CHARS, 400):
+        monkeypatch.setattr(decontamination, "PASS_CHARS", chars)
+        found = decontamination.contaminated(docs, benchmark).collect()
+        assert sorted((r["doc_id"], r["item_id"]) for r in found if r["item_id"]) == [(i, i) for i in range(12) if i % 3]
+        assert sorted(r["doc_id"] for r in found if r["item_id"] is None) == [0, 3, 6, 9]
+        assert sorted(r["doc_id"] for r in decontamination.decontaminate(docs, benchmark).collect()) == [12, 13]

@@ -92,3 +92,14 @@ def test_a_wrapped_notice_is_found_as_a_paragraph(spark):
 def test_nothing_found(spark):
     assert licence_statements(documents(spark, [])).count() == 0
     assert licence_statements(documents(spark, [None, "", "\n\n"], [None, None, 1])).count() == 0
+
+
+def test_everyday_wordings_are_found(spark):
+    wordings = {
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": "CC-BY-SA-4.0",
+        "this project is licensed under the terms of the MIT license, see LICENSE": "MIT",
+        "Our code is licensed under the MIT License": "MIT",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+    }
+    found = {r["doc_id"]: r["licence"] for r in licence_statements(documents(spark, list(wordings))).collect()}
+    assert [found.get(i) for i in range(len(wordings))] == list(wordings.values())

@@ -74,3 +74,17 @@ def test_columns_stay_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, odd_texts())
     assert clean_documents(docs).schema == docs.schema
     assert clean_documents(documents(spark, [])).count() == 0
+
+
+def test_pages_of_nothing_but_shared_lines_go_and_edited_copies_stay(spark):
+    rng = random.Random(7)
+    lists, menu = ([" ".join(words(rng, 10)) for _ in range(n)] for n in (20, 6))
+    texts = ["\n".join(rng.sample(lists, 6)) for _ in range(300)] + ["\n".join(rng.sample(menu, 4)) for _ in range(100)]
+    articles = [[" ".join(words(rng, 12)) for _ in range(20)] for _ in range(3)]
+    for i in range(450):
+        page = list(articles[i % 3])
+        for k in rng.sample(range(20), rng.randint(0, 4)):
+            page[k] += f" edited{i}"
+        texts.append("\n".join([*page, menu[0]]))
+    verdicts = {r["doc_id"]: r["kept"] for r in quality_verdicts(documents(spark, texts)).collect()}
+    assert [verdicts[i] for i in range(len(texts))] == [i >= 400 for i in range(len(texts))]
