@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_lines", "shops", "employees", "sales_targets")
+TABLES = ("order_lines", "shops", "employees", "sales_targets", "lineitem", "orders", "customer", "supplier", "nation")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
