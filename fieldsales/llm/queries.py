@@ -77,12 +77,16 @@ def licences_found(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licences.licence_statements(_table(spark, sf_dir, "documents"))
 
 
-def corpus_token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Commit the corpus as one batch of inserts and read the totals of two tokenizers."""
-    folder = scratch_path(spark, "token-totals")
-    inserts = _table(spark, sf_dir, "documents").withColumn("sign", F.lit(1))
-    token_totals.commit_changes(inserts, folder, "first", [tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("word_bpe_49k.json")])
-    return token_totals.token_totals(spark, folder)
+def updated_token_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Count one snapshot of the documents with two tokenizers, bring the totals up to a later one, and read them."""
+    folder = scratch_path(after.sparkSession, "token-totals")
+    tokenizers = [tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("word_bpe_49k.json")]
+    token_totals.commit_changes(before.withColumn("sign", F.lit(1)), folder, "first", tokenizers)
+    changes = token_totals.document_changes(before, after)
+    # Whoever is unsure whether a batch arrived sends it again: it counts once.
+    for _ in range(2):
+        token_totals.commit_changes(changes, folder, "second", tokenizers)
+    return token_totals.token_totals(after.sparkSession, folder)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsales.llm.tokens import token_count
+from fieldsales.session import stored
 
 GROUP = ["source", "lang", "tokenizer"]
 CHANGES = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
@@ -31,13 +32,18 @@ def tokenizer_version(path: str) -> str:
 def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The signed rows that turn one snapshot of the documents into another.
 
-    Both have unique ``doc_id``s.  A document whose text, source or language differs gives
-    a row with ``sign`` -1 as it was and one with +1 as it is.
+    A document whose text, source or language differs gives a row with ``sign`` -1 as it was and one with +1 as
+    it is.  Documents that a snapshot holds several times count as often: ``sign`` is how many copies came or went.
+    Only digests of the documents are compared, so unchanged texts are never moved.
     """
     columns = ["doc_id", "source", "lang", "text"]
-    old, new = (docs.select(*columns, F.xxhash64("source", "lang", "text").alias("state")) for docs in (before, after))
-    gone = old.join(new.select("doc_id", "state"), ["doc_id", "state"], "left_anti").withColumn("sign", F.lit(-1))
-    come = new.join(old.select("doc_id", "state"), ["doc_id", "state"], "left_anti").withColumn("sign", F.lit(1))
+    # Digests skip nulls, so they also take in which columns are null.
+    state = F.xxhash64(*columns, *(F.isnull(c) for c in columns))
+    old, new = (docs.select(*columns, state.alias("state")) for docs in (before, after))
+    signed = old.select("state", F.lit(-1).alias("sign")).unionByName(new.select("state", F.lit(1).alias("sign")))
+    changed = stored(signed.groupBy("state").agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0"), "changed-documents")
+    gone = old.join(changed.where("sign < 0"), "state").dropDuplicates(["state"])
+    come = new.join(changed.where("sign > 0"), "state").dropDuplicates(["state"])
     return gone.unionByName(come).drop("state")
 
 
@@ -57,7 +63,7 @@ def commit_changes(changes: DataFrame, folder: str, batch: str, tokenizers: Sequ
     stops half-way leaves a write without its mark of success, which never
     counts; the next run writes the batch anew beside it.  ``tokenizers`` are
     files; each counts every text.  Null sources and languages form groups of
-    their own, and a null text has no tokens.
+    their own, a null text has no tokens, and a batch without rows is committed as one.
     """
     if not re.fullmatch(r"[\w.-]+", batch):
         raise ValueError(f"a batch name has letters, digits, '.', '_' and '-' only: {batch!r}")

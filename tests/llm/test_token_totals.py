@@ -54,3 +54,12 @@ def test_nothing_committed(spark, tmp_dir):
     assert token_totals(spark, tmp_dir).count() == 0
     commit_changes(documents(spark, []).withColumn("sign", F.lit(1)), tmp_dir, "none", FILES[:1])
     assert token_totals(spark, tmp_dir).count() == 0
+
+
+def test_changes_see_copies_and_columns_that_swap_a_null(spark):
+    columns = "doc_id bigint, source string, lang string, text string"
+    before = spark.createDataFrame([(1, "en", None, "a"), (2, "s", "en", "b"), (None, "s", "en", "c"), (4, "s", "en", None)], columns)
+    after = spark.createDataFrame([(1, None, "en", "a"), (2, "s", "en", "b"), (None, "s", "en", "c"), (None, "s", "en", "c"), (None, "s", "en", "c")], columns)
+    found = {(r["doc_id"], r["source"], r["lang"], r["text"], r["sign"]) for r in document_changes(before, after).collect()}
+    assert found == {(1, "en", None, "a", -1), (1, None, "en", "a", 1), (None, "s", "en", "c", 2), (4, "s", "en", None, -1)}
+    assert document_changes(after, after).isEmpty()
