@@ -258,7 +258,7 @@ def reactivated_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lapsed_shops(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Pairs idle for over 90 days before ``as_of`` (default: the latest date that is no typing error)."""
-    lines = current_lines(spark, tables_dir)
+    lines = _stored_lines(spark, tables_dir, *SOLD, "loaded_at")
     if as_of is None:
         as_of = relationships.last_sure_order_date(lines)
     return relationships.lapsed_shops(lines, as_of)
@@ -266,7 +266,7 @@ def lapsed_shops(spark: SparkSession, tables_dir: str, as_of: dt.date | None = N
 
 def next_order_due(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """When each pair is due to order again, seen from ``as_of`` (default: the latest date that is no typing error)."""
-    lines = current_lines(spark, tables_dir)
+    lines = _stored_lines(spark, tables_dir, *SOLD, "loaded_at")
     return relationships.next_order_due(lines, as_of or relationships.last_sure_order_date(lines))
 
 
@@ -372,7 +372,7 @@ def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = current_lines(spark, tables_dir)
+    lines = _stored_lines(spark, tables_dir, *SOLD, *FILE_ORDER)
     return quality.report_consistency_check(
         monthly.monthly_report(lines, REPORT),
         monthly.monthly_report(lines, DASHBOARD),
@@ -551,14 +551,14 @@ def shop_master_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat-order scores of newly won pairs; tells the area under the ROC curve on held-out pairs."""
-    model = models.repeat_purchase_model(current_lines(spark, tables_dir))
+    model = models.repeat_purchase_model(_stored_lines(spark, tables_dir))
     _say(f"repeat purchase model: area under the ROC curve on held-out pairs {model.test_auc}")
     return model.scores
 
 
 def shop_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn scores of pairs active in the latest months; tells the area under the ROC curve on held-out months."""
-    model = models.shop_churn_model(current_lines(spark, tables_dir), master.read_shops(spark, tables_dir))
+    model = models.shop_churn_model(_stored_lines(spark, tables_dir, *SOLD, "loaded_at"), master.read_shops(spark, tables_dir))
     _say(f"shop churn model: area under the ROC curve on held-out months {model.test_auc}")
     return model.scores
 

@@ -9,7 +9,7 @@ from fieldsales.columns import SUM_TYPE
 from fieldsales.functions.amounts import sum0
 from fieldsales.functions.dates import month_text
 from fieldsales.operators.classify import FIRST_DATES_CTE as _FIRST
-from fieldsales.operators.classify import PAIR, first_order_dates
+from fieldsales.operators.classify import PAIR
 from fieldsales.operators.current import CURRENT_LINES_SQL as _CUR
 from fieldsales.operators.ranking import nearest_rank_percentiles
 from fieldsales.session import stored
@@ -73,16 +73,15 @@ def basket_stats(lines: DataFrame) -> DataFrame:
 def yearly_rollup(lines: DataFrame) -> DataFrame:
     """Sales, lines, active shops and new pairs by employee and year, with subtotals and a total.
 
-    Built as three explicit levels over one (employee, year, shop) aggregate,
-    so distinct shop counts need no Expand of the raw lines.
+    Built as three explicit levels over one stored (employee, year, shop) aggregate,
+    so the lines are read once and distinct shop counts need no Expand of them.
     """
     src = lines.where(F.col("employee").isNotNull() & F.col("order_date").isNotNull())
-    base = src.groupBy("employee", F.year("order_date").alias("year"), "shop").agg(
+    sums = src.groupBy("employee", F.year("order_date").alias("year"), "shop").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("order_value").alias("_value")
     )
-    firsts = first_order_dates(src).where(F.col("first_order_date").isNotNull()).select(
-        "employee", F.year("first_order_date").alias("year")
-    )
+    base = stored(sums, "shop-years")
+    firsts = base.where(F.col("shop").isNotNull()).groupBy(*PAIR).agg(F.min("year").alias("year"))
     new_ey = firsts.groupBy("employee", "year").agg(F.count(F.lit(1)).alias("new_pairs"))
     new_e = firsts.groupBy("employee").agg(F.count(F.lit(1)).alias("new_pairs"))
     new_all = firsts.agg(F.count(F.lit(1)).alias("new_pairs")).withColumn("_k", F.lit(1))

@@ -18,6 +18,7 @@ from fieldsales.functions.dates import month_text
 from fieldsales.operators.classify import PAIR, first_order_dates, shop_days
 from fieldsales.operators.classify import FIRST_DATES_CTE as _FIRST
 from fieldsales.operators.current import CURRENT_LINES_SQL as _CUR
+from fieldsales.session import stored
 
 
 def _named_days(lines: DataFrame, dated_only: bool = True) -> DataFrame:
@@ -111,11 +112,6 @@ def reactivated_shops(lines: DataFrame, min_gap_months: int = 3) -> DataFrame:
     )
 
 
-def latest_order_date(lines: DataFrame) -> dt.date | None:
-    """The latest valid order date among the lines (a scalar, for default parameters)."""
-    return lines.agg(F.max("order_date")).first()[0]
-
-
 def last_sure_order_date(lines: DataFrame) -> dt.date | None:
     """The latest order date among the lines that landed no earlier than they are dated.
 
@@ -159,10 +155,10 @@ def next_order_due(lines: DataFrame, as_of: dt.date | None) -> DataFrame:
 
 def cohort_retention(lines: DataFrame, last_month: dt.date | None = None) -> DataFrame:
     """For each first-order month, how many pairs order again k months later."""
+    months = stored(lines.select(*PAIR, F.trunc("order_date", "month").alias("month")).distinct(), "active-months")
     if last_month is None:
-        latest = latest_order_date(lines)
-        last_month = latest.replace(day=1) if latest else None
-    pm = pair_months(lines).select(*PAIR, "month")
+        last_month = months.agg(F.max("month")).first()[0]
+    pm = months.dropna()
     cohort = F.min("month").over(Window.partitionBy(*PAIR))
     with_cohort = pm.withColumn("cohort", cohort).withColumn(
         "months_after", F.months_between("month", "cohort").cast("int")
@@ -203,15 +199,13 @@ def shared_shops(lines: DataFrame) -> DataFrame:
 
 def company_new_shops(lines: DataFrame) -> DataFrame:
     """New shops for the whole company per month, next to the per-employee count."""
-    named = lines.where(F.col("employee").isNotNull() & F.col("shop").isNotNull())
-    pairs = first_order_dates(named).where(F.col("first_order_date").isNotNull())
+    days = stored(_named_days(lines).select(*PAIR, "order_date", "day_value"), "shop-days")
+    pairs = first_order_dates(days)
     per_employee = pairs.groupBy(F.col("first_month").alias("year_month")).agg(
         F.count(F.lit(1)).alias("employee_new_shops")
     )
     company_first = pairs.groupBy("shop").agg(F.min("first_order_date").alias("order_date"))
-    shop_day_value = named.where(F.col("order_date").isNotNull()).groupBy("shop", "order_date").agg(
-        F.sum("order_value").alias("_value")
-    )
+    shop_day_value = days.groupBy("shop", "order_date").agg(F.sum("day_value").alias("_value"))
     firsts = company_first.join(shop_day_value, ["shop", "order_date"], "left")
     company = firsts.groupBy(month_text("order_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("new_shops"), sum0("_value").alias("new_order_value")

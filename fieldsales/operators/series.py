@@ -25,26 +25,24 @@ def _month_index(label: str = "year_month") -> F.Column:
 
 
 def dense_monthly_report(monthly: DataFrame) -> DataFrame:
-    """Each employee's months from first to last, idle months filled with zeros."""
-    dated = monthly.where(F.col("year_month") != UNDATED_LABEL)
-    spans = dated.groupBy("employee").agg(
-        F.min(_month_start()).alias("_first"), F.max(_month_start()).alias("_last")
+    """Each employee's months from first to last, idle months filled with zeros.
+
+    Each month also gives the idle months up to the employee's next one, so the report is computed once.
+    """
+    dated = monthly.where(F.col("year_month") != UNDATED_LABEL).withColumn("_month", _month_start())
+    following = F.lead("_month").over(Window.partitionBy("employee").orderBy("_month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("_month"))
+    spans = dated.withColumn("_until", until).select(
+        "*", F.posexplode(F.sequence("_month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("_gap", "_at")
     )
-    grid = spans.select(
-        "employee", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month")
-    ).select("employee", F.date_format("_month", "yyyy-MM").alias("year_month"))
-    filled = grid.join(dated, ["employee", "year_month"], "left")
-    zero = F.lit(0)
-    return filled.select(
+    idle = F.col("_gap") > 0
+    measures = {"total_shops": "bigint", "total_sales": SUM_TYPE, "repeated_shops": "bigint", "new_shops": "bigint"}
+    measures |= {"repeated_order_value": SUM_TYPE, "new_order_value": SUM_TYPE}
+    return spans.select(
         "employee",
-        "year_month",
-        F.coalesce("total_shops", zero.cast("bigint")).alias("total_shops"),
-        F.coalesce("total_sales", zero).cast(SUM_TYPE).alias("total_sales"),
-        F.coalesce("repeated_shops", zero.cast("bigint")).alias("repeated_shops"),
-        F.coalesce("new_shops", zero.cast("bigint")).alias("new_shops"),
-        F.coalesce("repeated_order_value", zero).cast(SUM_TYPE).alias("repeated_order_value"),
-        F.coalesce("new_order_value", zero).cast(SUM_TYPE).alias("new_order_value"),
-        F.col("total_sales").isNull().alias("idle"),
+        F.date_format("_at", "yyyy-MM").alias("year_month"),
+        *(F.when(idle, 0).otherwise(F.col(name)).cast(kind).alias(name) for name, kind in measures.items()),
+        idle.alias("idle"),
     )
 
 
@@ -77,14 +75,11 @@ def rolling_three_month_sales(dense: DataFrame) -> DataFrame:
 
 def year_over_year_sales(monthly: DataFrame) -> DataFrame:
     """Sales and new value next to the same employee's month a year earlier."""
-    dated = monthly.where(F.col("year_month") != UNDATED_LABEL).withColumn("_m", _month_index())
-    last_year = dated.select(
-        "employee",
-        (F.col("_m") + 12).alias("_m"),
-        F.col("total_sales").alias("last_year_sales"),
-        F.col("new_order_value").alias("last_year_new_value"),
+    dated = monthly.where(F.col("year_month") != UNDATED_LABEL)
+    year_ago = Window.partitionBy("employee").orderBy(_month_index()).rangeBetween(-12, -12)
+    joined = dated.withColumns(
+        {"last_year_sales": F.max("total_sales").over(year_ago), "last_year_new_value": F.max("new_order_value").over(year_ago)}
     )
-    joined = dated.join(last_year, ["employee", "_m"], "left")
     growth = F.when(
         F.col("last_year_sales") != 0,
         (F.col("total_sales") - F.col("last_year_sales")).cast("double") / F.col("last_year_sales").cast("double"),
