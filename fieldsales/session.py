@@ -5,10 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders handed out inside the current ``temporary_tables`` block.
+_handed_out: ContextVar[list[str] | None] = ContextVar("handed_out", default=None)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -31,7 +38,28 @@ def work_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared working folder."""
-    return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    if (paths := _handed_out.get()) is not None:
+        paths.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that jobs write inside this block when it ends.
+
+    Save results inside the block: they may still read those tables.  Tables that a job writes to a folder you
+    name stay, and so do those of other runs.
+    """
+    paths: list[str] = []
+    token = _handed_out.set(paths)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
