@@ -50,21 +50,25 @@ def _square(differences: list[Column]) -> Column:
 
 
 def _search(asking: DataFrame, places: DataFrame, depth: int, reach: int) -> DataFrame:
-    """``shop_id, km, nearest``: the nearest of ``places`` in the cells around each asking place."""
+    """``shop_id, km, nearest``: the nearest of ``places`` in the cells around each asking place.
+
+    Both joins are merge joins: a place is repeated for every cell around it, which neither the size of its file nor
+    the planner's estimate shows, so a broadcast could fill the driver's memory.
+    """
     cells, answers = [f"c{c}" for c in AXES], []
     near = asking.select("asking", *_cell("asking", depth), F.lit(16.0).alias("within"))
     for c in cells:
         near = near.withColumn(c, F.explode(F.sequence(F.col(c) - reach, F.col(c) + reach)))
     while True:
         filled = places.groupBy(*_cell("place", depth)).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("some"))
-        found = near.join(filled, cells)
+        found = near.join(filled.hint("merge"), cells)
         # Squares of straight distances, to one place in the cell and to the cell itself.
         known = F.min(_square([F.col(f"some.{c}") - F.col(f"asking.{c}") for c in AXES])).over(Window.partitionBy("asking.shop_id"))
         edge = 2.0**-depth
         outside = _square([F.greatest(F.col(f"c{c}") * edge - 1 - F.col(f"asking.{c}"), F.col(f"asking.{c}") + 1 - (F.col(f"c{c}") + 1) * edge, F.lit(0.0)) for c in AXES])
         likely = found.withColumn("within", F.least("within", known)).where(outside <= F.col("within") + 1e-12)
         likely = stored(likely.select("asking", *cells, "within", (F.col("n") > (CELL_PLACES if depth < DEEPEST else math.inf)).alias("crowded")), "nearest-cells")
-        met = likely.where(~F.col("crowded")).join(places.select("place", *_cell("place", depth)), cells)
+        met = likely.where(~F.col("crowded")).join(places.select("place", *_cell("place", depth)).hint("merge"), cells)
         answers.append(met.groupBy("asking.shop_id").agg(F.min(F.struct(distance_km("asking", "place").alias("km"), F.col("place.shop_id").alias("id"), F.col("place.assigned_employee_id").alias("employee"))).alias("best")))
         near = likely.where("crowded").drop("crowded")
         if near.isEmpty():

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 
@@ -49,3 +50,16 @@ def test_only_open_attended_located_shops_take_over(spark):
     assert found == {0: (3, 4, 2), 6: (None, None, None)}
     assert {i: r["distance_km"] for i, r in reassigned(spark, shops[:1]).items()} == {0: None}
     assert reassigned(spark, []) == {}
+
+
+def test_places_repeated_for_cells_are_never_broadcast(spark, monkeypatch):
+    plans, stored = {}, territory.stored
+
+    def noted(df, name):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(territory, "stored", noted)
+    assert reassigned(spark, [(1, None, (10.0, 10.0)), (3, None, (10.0, 10.1))])[1]["nearest_shop_id"] == 0
+    for name in ("nearest-cells", "nearest-shops"):
+        assert plans[name] and not re.search("BroadcastHashJoin .* Inner,", "\n".join(plans[name]))
