@@ -30,6 +30,7 @@ from fieldsales.operators.current import current_order_lines
 from fieldsales.operators.monthly import monthly_report
 from fieldsales.plans import storage
 from fieldsales.profiles import REPORT
+from fieldsales.session import by_key, stored
 from fieldsales.sources.load import load_order_lines
 
 LINES = "line_versions"
@@ -116,12 +117,12 @@ def _apply_to_table(spark: SparkSession, store: str, table: DerivedTable, batch:
     previous = _current(spark, table_dir, keys, batch - 1)
     came_in = versions.where(F.col(storage.BATCH) == batch).select("line_id")
     # A table that is new to the store starts from all lines.
-    changed = versions if previous is None else versions.join(came_in, "line_id", "left_semi")
-    touched = changed.select(*keys).where(F.col(keys[0]).isNotNull()).distinct().checkpoint()
+    named = versions.select("line_id", *keys)
+    changed = named if previous is None else by_key(named, "line_id").join(by_key(came_in, "line_id"), "line_id", "left_semi")
+    touched = stored(changed.select(*keys).where(F.col(keys[0]).isNotNull()).distinct(), "touched-keys")
 
-    # Every version of each line that ever had a touched key, so that a line that moved away is not counted.
-    line_ids = versions.join(touched, keys, "left_semi").select("line_id").distinct()
-    lines = current_order_lines(versions.drop(storage.BATCH).join(line_ids, "line_id", "left_semi"))
+    # Versions are merged before lines are chosen by key, so that a line that moved away is not counted.
+    lines = current_order_lines(versions.drop(storage.BATCH))
     recomputed = table.compute(lines.join(touched, keys, "left_semi")).checkpoint()
     if table.events is not None:
         before = recomputed.limit(0) if previous is None else previous.join(touched, keys, "left_semi")

@@ -1,9 +1,15 @@
 """Plans that keep the rows of one task few."""
 
+import datetime as dt
 import re
 
 from fieldsales.columns import LINE_COLUMNS
 from fieldsales.operators import current
+from fieldsales.operators.monthly import monthly_report
+from fieldsales.plans import publish, refresh
+from fieldsales.sources import csv_exports
+from fieldsales.sources.order_database import typed_order_lines
+from fieldsales.streaming.export_stream import RAW_SCHEMA as RAW
 
 LINES = "line_id bigint, source_file string, row_no int, employee string, shop string, order_date date, order_value decimal(18,2), order_ref string, loaded_at timestamp_ntz"
 
@@ -16,3 +22,11 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark):
     merged = plan(current.current_order_lines(spark.createDataFrame([], LINES).select(*LINE_COLUMNS)))
     assert len(re.findall("Exchange hashpartitioning", merged)) == 1
     assert "Sort [" in merged.split("Exchange ")[0] and "Sort [" not in merged.split("Exchange ")[1]
+
+
+def test_a_refresh_merges_lines_without_joining_their_versions(spark, tmp_dir):
+    seen = []
+    table = refresh.DerivedTable("noted", ["employee"], lambda lines: seen.append(plan(lines)) or monthly_report(lines, "report"))
+    row = (1, "a.csv", 1, "Ada", "Shop", "01-02-2024", "5", None, dt.datetime(2024, 2, 1))
+    refresh.apply_batch(spark, tmp_dir, spark.createDataFrame([row], RAW), 0, [table])
+    assert len(re.findall(r"(?:HashJoin|MergeJoin)", seen[0])) == 1
