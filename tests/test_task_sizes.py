@@ -24,6 +24,11 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark):
     assert "Sort [" in merged.split("Exchange ")[0] and "Sort [" not in merged.split("Exchange ")[1]
 
 
+def test_the_monthly_report_deals_lines_out_by_pair_once(spark):
+    report = plan(monthly_report(spark.createDataFrame([], LINES), "report"))
+    assert [len(keys.split(", ")) - 1 for keys in re.findall(r"hashpartitioning\((.*?)\), ", report)] == [2, 2]
+
+
 def test_a_refresh_merges_lines_without_joining_their_versions(spark, tmp_dir):
     seen = []
     table = refresh.DerivedTable("noted", ["employee"], lambda lines: seen.append(plan(lines)) or monthly_report(lines, "report"))
