@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.columns import AMOUNT_TYPE
+from fieldsales.session import by_key
 
 
 def typed_order_lines(items: DataFrame, orders: DataFrame, shops: DataFrame, sellers: DataFrame, teams: DataFrame) -> DataFrame:
@@ -21,6 +22,6 @@ def typed_order_lines(items: DataFrame, orders: DataFrame, shops: DataFrame, sel
     placed = orders.where("order_id is not null").join(shops, "shop_id", "left").select("order_id", "shop", F.to_date("ordered_at").alias("order_date"))
     staff = sellers.where("seller_id is not null").join(teams, "team_id", "left").select("seller_id", "employee")
     sold = items.select("order_id", "seller_id", F.round(F.col("amount").try_cast("decimal(38,10)"), 2).try_cast(AMOUNT_TYPE).alias("order_value"))
-    known = sold.where("order_id is not null").join(placed, "order_id", "left")
+    known = by_key(sold.where("order_id is not null"), "order_id").join(placed, "order_id", "left")
     lone = sold.where("order_id is null").select("*", F.lit(None).cast("string").alias("shop"), F.lit(None).cast("date").alias("order_date"))
     return known.unionByName(lone).join(staff, "seller_id", "left").select("employee", "shop", "order_date", "order_value")

@@ -29,6 +29,11 @@ def test_the_monthly_report_deals_lines_out_by_pair_once(spark):
     assert [len(keys.split(", ")) - 1 for keys in re.findall(r"hashpartitioning\((.*?)\), ", report)] == [2, 2]
 
 
+def test_typed_items_are_dealt_out_by_order(spark):
+    tables = ("order_id int, seller_id int, amount double", "order_id int, shop_id int, ordered_at date", "shop_id int, shop string", "seller_id int, team_id int", "team_id int, employee string")
+    assert re.search(r"hashpartitioning\(order_id#\d+, \d+\), REPARTITION_BY_NUM", plan(typed_order_lines(*(spark.createDataFrame([], t) for t in tables))))
+
+
 def test_a_refresh_merges_lines_without_joining_their_versions(spark, tmp_dir):
     seen = []
     table = refresh.DerivedTable("noted", ["employee"], lambda lines: seen.append(plan(lines)) or monthly_report(lines, "report"))
