@@ -40,3 +40,12 @@ def test_a_refresh_merges_lines_without_joining_their_versions(spark, tmp_dir):
     row = (1, "a.csv", 1, "Ada", "Shop", "01-02-2024", "5", None, dt.datetime(2024, 2, 1))
     refresh.apply_batch(spark, tmp_dir, spark.createDataFrame([row], RAW), 0, [table])
     assert len(re.findall(r"(?:HashJoin|MergeJoin)", seen[0])) == 1
+
+
+def test_csv_records_are_stored_as_they_are_read(spark, tmp_dir, monkeypatch):
+    seen, stored = {}, csv_exports.stored
+    monkeypatch.setattr(csv_exports, "stored", lambda df, name: seen.update({name: plan(df)}) or stored(df, name))
+    with open(f"{tmp_dir}/a.csv", "w") as f:
+        f.write("Employee Name,Shop Name,Order Date,Order Value\nAda,Shop,01-02-2024,5\n")
+    assert csv_exports.read_records(spark, {"a.csv": f"{tmp_dir}/a.csv"}).count() == 1
+    assert "array(" not in seen["csv-records"]
