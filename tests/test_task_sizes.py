@@ -42,6 +42,13 @@ def test_a_refresh_merges_lines_without_joining_their_versions(spark, tmp_dir):
     assert len(re.findall(r"(?:HashJoin|MergeJoin)", seen[0])) == 1
 
 
+def test_csv_tables_share_one_computation(spark, tmp_dir, monkeypatch):
+    seen, write = [], publish.in_report_order
+    monkeypatch.setattr(publish, "in_report_order", lambda table: seen.append(plan(table)) or write(table))
+    publish.csv_sales_reports(spark.createDataFrame([], LINES), f"{tmp_dir}/report")
+    assert len(seen) == 6 and not any("Window" in p for p in seen)
+
+
 def test_csv_records_are_stored_as_they_are_read(spark, tmp_dir, monkeypatch):
     seen, stored = {}, csv_exports.stored
     monkeypatch.setattr(csv_exports, "stored", lambda df, name: seen.update({name: plan(df)}) or stored(df, name))
