@@ -24,6 +24,12 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark):
     assert "Sort [" in merged.split("Exchange ")[0] and "Sort [" not in merged.split("Exchange ")[1]
 
 
+def test_one_employees_lines_are_sorted_after_the_shuffle_only(spark):
+    rows = spark.createDataFrame([], RAW)
+    own = plan(current.employee_order_lines(current.current_lines_from_export(rows), "Ada"))
+    assert "Sort [" in own and "Sort [" not in own.split("Exchange ")[1]
+
+
 def test_the_monthly_report_deals_lines_out_by_pair_once(spark):
     report = plan(monthly_report(spark.createDataFrame([], LINES), "report"))
     assert [len(keys.split(", ")) - 1 for keys in re.findall(r"hashpartitioning\((.*?)\), ", report)] == [2, 2]
