@@ -8,18 +8,17 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-#: Words kept with their ids in each Python worker, about 250 bytes each; a full cache is emptied.
-CACHED_WORDS = 500_000
-#: Texts encoded together, so that a word is looked up once for all of them.
-TEXTS_AT_ONCE = 1000
-#: New words encoded together; the library's result takes far more room than the ids.
-WORDS_AT_ONCE = 2000
+#: Bytes of text encoded together, so that a word is encoded once for all of them.
+TEXT_BYTES = 8 << 20
+#: Words encoded together; the library's result takes far more room than the ids.
+WORDS_AT_ONCE = 10_000
 
 #: White space and the word after it.  The tokenizers used here never form a token across such a border.
 #: Unlike Python, they do not take the separators 1C to 1F for white space.
@@ -35,70 +34,132 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts piece by piece, each distinct piece once.
+    """Encodes texts piece by piece, each distinct piece once for many texts.
 
     Gives the ids that encoding the whole text gives, for tokenizers that
     split at white space first.  Strings of special tokens in a text are
     ordinary text.
+
+    Most pieces are letters and punctuation.  How the tokenizer splits and
+    spells those is known for each character, so each distinct word in them
+    goes to its merges directly, many in one call.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        model = self.tokenizer.model
+        self.merges = Tokenizer(model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        #: How many characters of a spelled word each token covers.
+        self.covers = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.merges.get_vocab().items():
+            self.covers[i] = len(token.removesuffix(model.end_of_word_suffix or ""))
+        letters, signs, spelling = "", "", {" ": self._split(" a")[:-1], "\n": self._split("\na")[:-1]}
+        for c in map(chr, range(0x21, 0x530)):
+            if c.isalpha() and " " not in (spelled := self._split(f"a{c}a")):
+                letters += c
+                spelling[c] = spelled[1:-1]
+            elif c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~":  # no apostrophe: it may begin a word's ending
+                signs += c
+                spelling[c] = f"\0{c}\0"
+        self.spelling = str.maketrans(spelling)
+        self.simple = f"^[ \n]?[{letters}][{letters}{re.escape(signs)}]*$"
+
+    def _split(self, text: str) -> str:
+        """The words that the tokenizer makes of a text, as its merges spell them, with spaces between."""
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return " ".join(word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For runs of texts in order: the 32-bit ids of all of them, and where each text's ids end."""
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            yield self.encode(texts.slice(at, TEXTS_AT_ONCE))
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + TEXT_BYTES, "right")))
+            yield self.encode(texts.slice(at, end - at))
+            at = end
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and where each text's ids end; a null text has none."""
-        texts = pc.fill_null(texts.cast(pa.string()), "")
-        pieces = pc.split_pattern(texts, " ")
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # Pieces begin at a space or a new line.  The first of a text begins with neither.
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
         counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
         firsts = np.cumsum(counts) - counts
         coded = pieces.flatten().dictionary_encode()
-        words, word = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
-        # Every piece has its space back but a text's first.
-        spoken = [" " + w for w in words]
-        spoken += [texts[i].as_py()[: len(words[word[first]])] for i, first in enumerate(firsts)]
-        word[firsts] = np.arange(len(words), len(spoken))
-        # A space within a longer run of white space is no border: such texts are cut by the pattern instead.
-        runs = np.flatnonzero(pc.match_substring_regex(texts, r"[\s\v\p{Z}\x{85}] (?:[\s\v\p{Z}\x{85}]|\z)|^ (?:[\s\v\p{Z}\x{85}]|\z)").to_numpy(zero_copy_only=False))
+        words, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        begin = words.take(pa.array(word[firsts]))
+        word[firsts] = np.arange(len(words), len(words) + len(begin))
+        spoken = [pc.if_else(pc.starts_with(words, "\n"), words, pc.utf8_replace_slice(words, 0, 0, " ")), begin]
+        # Within a longer run of white space there is no border: such texts are cut by the pattern instead.
+        runs = np.flatnonzero(pc.match_substring_regex(texts, r"[\s\v\p{Z}\x{85}][ \n](?:[\s\v\p{Z}\x{85}]|\z)").to_numpy(zero_copy_only=False))
         if len(runs):
-            kept = np.split(word, firsts[1:]) if len(firsts) > 1 else [word]
+            kept, n = np.split(word, firsts[1:]), len(words) + len(begin)
             for i in runs.tolist():
-                own = PIECE.findall(texts[i].as_py())
-                kept[i] = np.arange(len(spoken), len(spoken) + len(own))
-                spoken += own
+                own = pa.array(PIECE.findall(texts[i].as_py()), pa.large_string()).dictionary_encode()
+                kept[i] = n + own.indices.to_numpy().astype(np.int64)
+                n += len(own.dictionary)
+                spoken.append(own.dictionary)
             counts = np.array([len(k) for k in kept], np.int64)
             word = np.concatenate(kept)
-        ids = self._ids(spoken)
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        begins, every = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
-        size = sizes[word]
+        every, sizes = self._ids(pa.concat_arrays(spoken))
+        ends = np.append(0, np.cumsum(sizes[word]))
+        return _taken(every, sizes, word), ends[np.cumsum(counts)]
+
+    def _ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and how many each has."""
+        simple = pc.match_substring_regex(pieces, self.simple)
+        ids, sizes = self._simple_ids(pieces.filter(simple))
+        others = pieces.filter(pc.invert(simple))
+        found, other_sizes = [ids], [sizes]
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            some = [x.ids for x in self.tokenizer.encode_batch_fast(others[at : at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
+            found.append(np.array(array("I", chain.from_iterable(some))))
+            other_sizes.append(np.array([len(x) for x in some], np.int64))
+        simple = simple.to_numpy(zero_copy_only=False)
+        place = np.argsort(np.append(np.flatnonzero(simple), np.flatnonzero(~simple)))
+        sizes = np.concatenate(other_sizes)
+        return _taken(np.concatenate(found), sizes, place), sizes[place]
+
+    def _simple_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces of letters and signs only."""
+        if not len(pieces):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces.cast(pa.string())), "\t")[0].as_py()
+        # Signs in a row are one word.  A bar stands after each piece.
+        text = text.translate(self.spelling).replace("\0\0", "").replace("\0\t", "\t").removesuffix("\0")
+        text = text.replace("\0", " ").replace("\t", " | ") + " |"
+        coded = pc.split_pattern(pa.array([text], pa.large_string()), " ").flatten().dictionary_encode()
+        words, word = coded.dictionary, coded.indices.to_numpy()
+        found, sizes = [], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            joined = " ".join(some.to_pylist())
+            ids = np.array(array("I", self.merges.encode_batch_fast([joined], add_special_tokens=False)[0].ids))
+            ends = np.searchsorted(np.cumsum(self.covers[ids]), np.cumsum(pc.utf8_length(some).to_numpy())) + 1
+            found.append(ids)
+            sizes.append(np.diff(ends, prepend=0))
+        sizes = np.concatenate(sizes)
+        bar = word == words.index("|").as_py()
+        ends = np.append(0, np.cumsum(np.where(bar, 0, sizes[word])))[1:][bar]
+        return _taken(np.concatenate(found), sizes, word[~bar]), np.diff(ends, prepend=0)
+
+
+def _taken(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ids of ``rows`` one after another, where ``ids`` holds ``sizes[i]`` ids for row ``i``."""
+    begins, taken = np.cumsum(sizes) - sizes, [np.zeros(0, np.uint32)]
+    for at in range(0, len(rows), 100_000):
+        some = rows[at : at + 100_000]
+        size = sizes[some]
         ends = np.cumsum(size)
-        result = every[np.repeat(begins[word] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-        return result, np.append(0, ends)[np.cumsum(counts)]
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        unknown = set(pieces).difference(self.known)
-        if len(self.known) + len(unknown) > CACHED_WORDS:
-            self.known, unknown = {}, set(pieces)
-        # A letter and a following full stop or comma never share a token, so "word," needs only "word" and ",".
-        ending = [p for p in unknown if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
-        whole = list(unknown.difference(ending).union(p[:-1] for p in ending).union(".,").difference(self.known))
-        for at in range(0, len(whole), WORDS_AT_ONCE):
-            some = whole[at : at + WORDS_AT_ONCE]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = array("I", found.ids).tobytes()
-        for piece in ending:
-            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
-        return [self.known[p] for p in pieces]
+        taken.append(ids[np.repeat(begins[some] - ends + size, size) + np.arange(ends[-1])])
+    return np.concatenate(taken)
 
 
 @lru_cache(maxsize=4)

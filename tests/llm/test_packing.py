@@ -39,6 +39,22 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
         assert found.tolist() == want.ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_are_not_normalized_and_split_again(name):
+    encoder, seen = WordEncoder(tokenizer_file(name)), []
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    whole, encoder.tokenizer = encoder.tokenizer, Noted()
+    text = "Some words, SOME words.\nWords (odd ones) d'été, été!"
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == whole_text_ids(tokenizer_file(name), text)
+    assert sorted(seen) == [" (odd", " d'été,"]
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(3).integers(1, 101, 300)
     sequence, offset = first_fit_decreasing(lengths, 100)
