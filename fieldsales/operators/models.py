@@ -18,16 +18,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.columns import SUM_TYPE
 from fieldsales.functions.dates import month_text
-from fieldsales.operators.classify import PAIR, shop_days
+from fieldsales.operators.classify import PAIR
 from fieldsales.operators.monthly import monthly_report, monthly_sales
-from fieldsales.operators.relationships import last_sure_order_date
+from fieldsales.operators.relationships import last_sure_order_date, sure_order_date
 from fieldsales.profiles import REPORT
-from fieldsales.session import stored
+from fieldsales.session import by_key, stored
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,25 @@ def _month_name(index: str) -> F.Column:
     return F.date_format(F.make_date((F.col(index) / 12).cast("int"), (F.col(index) % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM")
 
 
+def _pair_months(lines: DataFrame, last: Column) -> tuple[DataFrame, object]:
+    """What each pair ordered in each month, as a stored table, and the maximum ``last`` over all dated lines.
+
+    Lines are read once and dealt out by pair once; whatever follows reads this far smaller table.
+    """
+    dated = by_key(lines.where(F.col("order_date").isNotNull()), *PAIR)
+    days = dated.groupBy(*PAIR, "order_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("order_value").alias("value"), last.alias("_last"))
+    months = days.groupBy(*PAIR, _month_index(F.col("order_date")).alias("_m")).agg(
+        F.count(F.lit(1)).alias("_days"),
+        F.sum("lines").alias("_lines"),
+        F.min_by("lines", "order_date").alias("_first_day_lines"),
+        F.sum("value").alias("_value"),
+        F.max("_last").alias("_last"),
+    )
+    months = stored(months, "pair-months")
+    named = months.where(F.col("employee").isNotNull() & F.col("shop").isNotNull())
+    return named.drop("_last"), months.agg(F.max("_last")).first()[0]
+
+
 def repeat_purchase_model(lines: DataFrame, window_months: int = 3, test_months: int = 12) -> ScoredModel:
     """Score newly won pairs on ordering again within ``window_months`` of their first month.
 
@@ -81,29 +100,27 @@ def repeat_purchase_model(lines: DataFrame, window_months: int = 3, test_months:
     pair's first month: order days and lines in the first month, first-day
     lines, the shop's lines and employees with others so far.
     """
-    days = shop_days(lines, dated_only=True).where(F.col("shop").isNotNull())
-    days = days.withColumn("_m", _month_index(F.col("order_date")))
-    first_m = F.min("_m").over(Window.partitionBy(*PAIR))
-    first_d = F.min("order_date").over(Window.partitionBy(*PAIR))
-    days = days.withColumn("_fm", first_m).withColumn("_fd", first_d)
-    pairs = days.groupBy(*PAIR).agg(
-        F.first("_fm").alias("_fm"),
-        F.min("order_date").alias("_fd"),
-        F.count_if(F.col("_m") == F.col("_fm")).alias("first_month_days"),
-        F.sum(F.when(F.col("_m") == F.col("_fm"), F.col("lines"))).alias("first_month_lines"),
-        F.sum(F.when(F.col("order_date") == F.col("_fd"), F.col("lines"))).alias("first_day_lines"),
-        F.log1p(F.greatest(F.sum(F.when(F.col("_m") == F.col("_fm"), F.col("day_value"))), F.lit(0)).cast("double"))
-        .alias("first_month_log_value"),
-        F.bool_or((F.col("_m") > F.col("_fm")) & (F.col("_m") <= F.col("_fm") + window_months)).alias("_repeat"),
+    months, last_m = _pair_months(lines, F.max(_month_index(F.col("order_date"))))
+    # A pair's first month, with the months in which it ordered again.
+    first = F.min_by(F.struct("_days", "_lines", "_first_day_lines", "_value"), "_m")
+    pairs = months.groupBy(*PAIR).agg(F.min("_m").alias("_fm"), first.alias("_first"), F.sort_array(F.collect_set("_m")).alias("_months"))
+    pairs = pairs.select(
+        *PAIR,
+        "_fm",
+        F.col("_first._days").alias("first_month_days"),
+        F.col("_first._lines").alias("first_month_lines"),
+        F.col("_first._first_day_lines").alias("first_day_lines"),
+        F.log1p(F.greatest(F.col("_first._value"), F.lit(0)).cast("double")).alias("first_month_log_value"),
+        F.coalesce(F.get("_months", F.lit(1)) <= F.col("_fm") + window_months, F.lit(False)).alias("_repeat"),
     )
-    shop_months = days.groupBy("shop", "_m").agg(F.sum("lines").alias("_lines"))
+    pairs = stored(pairs, "new-pairs")
+    shop_months = months.groupBy("shop", "_m").agg(F.sum("_lines").alias("_lines"))
     upto = Window.partitionBy("shop").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
     shop_cum = shop_months.select("shop", F.col("_m").alias("_fm"), F.sum("_lines").over(upto).alias("_shop_lines"))
     new_per_month = pairs.groupBy("shop", "_fm").agg(F.count(F.lit(1)).alias("_new"))
     emp_cum = new_per_month.select(
         "shop", "_fm", F.sum("_new").over(Window.partitionBy("shop").orderBy("_fm").rowsBetween(Window.unboundedPreceding, 0)).alias("_emps")
     )
-    last_m = lines.agg(F.max(_month_index(F.col("order_date")))).first()[0]
     feats = (
         pairs.join(shop_cum, ["shop", "_fm"], "left")
         .join(emp_cum, ["shop", "_fm"], "left")
@@ -111,10 +128,8 @@ def repeat_purchase_model(lines: DataFrame, window_months: int = 3, test_months:
         .withColumn("shop_employees", (F.col("_emps") - 1).cast("double"))
         .withColumn("label", F.when(F.col("_fm") + window_months <= F.lit(last_m), F.col("_repeat")))
     )
-    labelled_months = [
-        r[0]
-        for r in feats.where(F.col("label").isNotNull()).select("_fm").distinct().orderBy(F.desc("_fm")).limit(test_months).collect()
-    ]
+    labelled = pairs.where(F.col("_fm") + window_months <= F.lit(last_m)).select("_fm").distinct()
+    labelled_months = [r[0] for r in labelled.orderBy(F.desc("_fm")).limit(test_months).collect()]
     feats = feats.withColumn("_test", F.col("label").isNotNull() & F.col("_fm").isin(labelled_months))
     feats = feats.withColumn("_train", F.col("label").isNotNull() & ~F.col("_test"))
     features = [
@@ -144,11 +159,7 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     the last year, tenure, the pair's share of the shop's recent lines, and
     the shop's trade channel from the shop master (exact, unique name).
     """
-    days = shop_days(lines, dated_only=True).where(F.col("shop").isNotNull())
-    pm = days.groupBy(*PAIR, _month_index(F.col("order_date")).alias("_m")).agg(
-        F.sum("lines").alias("_lines"), F.sum("day_value").alias("_value")
-    )
-    sure = last_sure_order_date(lines)
+    pm, sure = _pair_months(lines, sure_order_date())
     last_m = sure.year * 12 + sure.month - 1 if sure else None
     if last_m is None:
         empty = pm.select(*PAIR, F.lit(None).cast("string").alias("cutoff_month"), F.lit(None).cast("double").alias("churn_score")).limit(0)
@@ -169,13 +180,13 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     )
     firsts = pm.groupBy(*PAIR).agg(F.min("_m").alias("_first"))
     active = per_cut.where(F.col("_last") > F.col("cutoff") - 3).join(firsts, list(PAIR))
-    shop_recent = active.groupBy("shop", "cutoff").agg(F.sum("_recent_lines").alias("_shop_recent"))
+    active = active.withColumn("_shop_recent", F.sum("_recent_lines").over(Window.partitionBy("shop", "cutoff")))
     channels = shops.groupBy(F.col("shop_name").alias("shop")).agg(
         F.when(F.count(F.lit(1)) == 1, F.max("channel")).alias("_channel")
     )
     # The trade channels of the master: a code list of the company, not one for each shop.
     channel_names = sorted(r[0] for r in shops.where("channel is not null").select("channel").distinct().collect())
-    feats = active.join(shop_recent, ["shop", "cutoff"]).join(channels, "shop", "left")
+    feats = active.join(channels, "shop", "left")
     feats = feats.select(
         *PAIR,
         "cutoff",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.columns import SUM_TYPE
@@ -112,12 +112,17 @@ def reactivated_shops(lines: DataFrame, min_gap_months: int = 3) -> DataFrame:
     )
 
 
-def last_sure_order_date(lines: DataFrame) -> dt.date | None:
-    """The latest order date among the lines that landed no earlier than they are dated.
+def sure_order_date() -> Column:
+    """The latest order date among the lines that landed no earlier than they are dated, as an aggregate.
 
     A line dated after its own landing day is mistyped, so a wrong year cannot move this date.
     """
-    return lines.where(F.col("order_date") <= F.to_date("loaded_at")).agg(F.max("order_date")).first()[0]
+    return F.max(F.when(F.col("order_date") <= F.to_date("loaded_at"), F.col("order_date")))
+
+
+def last_sure_order_date(lines: DataFrame) -> dt.date | None:
+    """``sure_order_date`` of some lines."""
+    return lines.agg(sure_order_date()).first()[0]
 
 
 def lapsed_shops(lines: DataFrame, as_of: dt.date, min_idle_days: int = 90) -> DataFrame:
