@@ -2,9 +2,13 @@
 
 import datetime as dt
 import re
+from decimal import Decimal
+
+import pytest
 
 from fieldsales.columns import LINE_COLUMNS
-from fieldsales.operators import current
+from fieldsales import session
+from fieldsales.operators import current, models
 from fieldsales.operators.monthly import monthly_report
 from fieldsales.plans import publish, refresh
 from fieldsales.sources import csv_exports
@@ -62,3 +66,26 @@ def test_csv_records_are_stored_as_they_are_read(spark, tmp_dir, monkeypatch):
         f.write("Employee Name,Shop Name,Order Date,Order Value\nAda,Shop,01-02-2024,5\n")
     assert csv_exports.read_records(spark, {"a.csv": f"{tmp_dir}/a.csv"}).count() == 1
     assert "array(" not in seen["csv-records"]
+
+
+@pytest.mark.parametrize("model", ["repeat purchase", "churn"])
+def test_models_deal_lines_out_once_and_then_read_months(spark, monkeypatch, model):
+    seen, stored = {}, models.stored
+    monkeypatch.setattr(models, "stored", lambda df, name: seen.update({name: plan(df)}) or stored(df, name))
+    day = dt.date(2024, 2, 1)
+    rows = [(i, "a.csv", i, "Ada", f"Shop {i}", day, Decimal(5), None, dt.datetime(2024, 3, 1)) for i in range(3)]
+    lines = spark.createDataFrame(rows, LINES)
+    if model == "churn":
+        models.shop_churn_model(lines, spark.createDataFrame([("Shop 1", "new")], "shop_name string, channel string"))
+    else:
+        models.repeat_purchase_model(lines)
+    assert len(seen) > 1 and [name for name, p in seen.items() if "order_value" in p] == ["pair-months"]
+    assert len(re.findall("Exchange hashpartitioning", seen["pair-months"])) == 1
+
+
+def test_rows_are_dealt_to_more_tasks_as_their_files_grow(spark, tmp_dir, monkeypatch):
+    spark.range(100_000).write.parquet(f"{tmp_dir}/a table")
+    table = spark.read.parquet(f"{tmp_dir}/a table")
+    assert session.by_key(table, "id").rdd.getNumPartitions() == 8
+    monkeypatch.setattr(session, "TASK_BYTES", 10_000)
+    assert session.by_key(table.where("id > 5"), "id").rdd.getNumPartitions() > 30
