@@ -6,7 +6,8 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 TEXT_BYTES = 8 << 20
 #: Words encoded together; the library's result takes far more room than the ids.
 WORDS_AT_ONCE = 10_000
+#: Words that the merges see as one text.
+WORDS_TOGETHER = 50
+#: Strings whose ids ``KeptIds`` keeps, about 50 bytes each.
+KEPT_STRINGS = 1 << 19
 
 #: White space and the word after it.  The tokenizers used here never form a token across such a border.
 #: Unlike Python, they do not take the separators 1C to 1F for white space.
@@ -33,12 +38,39 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class KeptIds:
+    """The ids of strings, encoded by ``encode`` at first sight and then kept, those of the most used strings for longest."""
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.strings = pa.array([], pa.large_string())
+        self.ids, self.sizes, self.uses = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def find(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all known strings, how many each has, and which of them each of ``strings`` is."""
+        found = pc.index_in(strings, self.strings)
+        new = strings.filter(found.is_null())
+        new_ids, new_sizes = self.encode(new)
+        place = found.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.strings) + np.arange(len(new))
+        known = pa.concat_arrays([self.strings, new])
+        ids, sizes = np.append(self.ids, new_ids), np.append(self.sizes, new_sizes)
+        uses = np.append(self.uses, np.zeros(len(new), np.int32))
+        uses[place] += 1
+        self.strings, self.ids, self.sizes, self.uses = known, ids, sizes, uses
+        if len(known) > KEPT_STRINGS:
+            # Of strings used equally often, the latest stay.
+            kept = np.sort(np.argsort(uses, kind="stable")[len(known) - KEPT_STRINGS // 2 :])
+            self.strings, self.ids, self.sizes, self.uses = known.take(pa.array(kept)), _taken(ids, sizes, kept), sizes[kept], uses[kept] // 2
+        return ids, sizes, place
+
+
 class WordEncoder:
     """Encodes texts piece by piece, each distinct piece once for many texts.
 
     Gives the ids that encoding the whole text gives, for tokenizers that
     split at white space first.  Strings of special tokens in a text are
-    ordinary text.
+    ordinary text.  The ids of the most used pieces are kept for later texts.
 
     Most pieces are letters and punctuation.  How the tokenizer splits and
     spells those is known for each character, so each distinct word in them
@@ -69,6 +101,14 @@ class WordEncoder:
                 spelling[c] = f"\0{c}\0"
         self.spelling = str.maketrans(spelling)
         self.simple = f"^[ \n]?[{letters}][{letters}{re.escape(signs)}]*$"
+        #: Stands between words on their way to the merges.  A character that no merge takes is faster than a space to split at.
+        self.border, self.border_id = " ", -1
+        holding = Counter(chain.from_iterable(map(set, self.merges.get_vocab())))
+        apart = sorted(c for c, n in holding.items() if n == 1 and self.merges.token_to_id(c) is not None and c not in "".join(spelling.values()))
+        if apart and not model.end_of_word_suffix:
+            self.merges = Tokenizer(model)
+            self.border, self.border_id = apart[-1], self.merges.token_to_id(apart[-1])
+        self.pieces = KeptIds(self._ids)
 
     def _split(self, text: str) -> str:
         """The words that the tokenizer makes of a text, as its merges spell them, with spaces between."""
@@ -108,7 +148,8 @@ class WordEncoder:
                 spoken.append(own.dictionary)
             counts = np.array([len(k) for k in kept], np.int64)
             word = np.concatenate(kept)
-        every, sizes = self._ids(pa.concat_arrays(spoken))
+        every, sizes, place = self.pieces.find(pa.concat_arrays(spoken))
+        word = place[word]
         ends = np.append(0, np.cumsum(sizes[word]))
         return _taken(every, sizes, word), ends[np.cumsum(counts)]
 
@@ -137,18 +178,24 @@ class WordEncoder:
         text = text.replace("\0", " ").replace("\t", " | ") + " |"
         coded = pc.split_pattern(pa.array([text], pa.large_string()), " ").flatten().dictionary_encode()
         words, word = coded.dictionary, coded.indices.to_numpy()
+        ids, sizes = self._merged(words)
+        bar = word == words.index("|").as_py()
+        ends = np.append(0, np.cumsum(np.where(bar, 0, sizes[word])))[1:][bar]
+        return _taken(ids, sizes, word[~bar]), np.diff(ends, prepend=0)
+
+    def _merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for spelled words."""
         found, sizes = [], []
         for at in range(0, len(words), WORDS_AT_ONCE):
             some = words[at : at + WORDS_AT_ONCE]
-            joined = " ".join(some.to_pylist())
-            ids = np.array(array("I", self.merges.encode_batch_fast([joined], add_special_tokens=False)[0].ids))
+            spelled = some.to_pylist()
+            joined = [self.border.join(spelled[i : i + WORDS_TOGETHER]) for i in range(0, len(spelled), WORDS_TOGETHER)]
+            ids = np.array(array("I", chain.from_iterable(x.ids for x in self.merges.encode_batch_fast(joined, add_special_tokens=False))))
+            ids = ids[ids != self.border_id]
             ends = np.searchsorted(np.cumsum(self.covers[ids]), np.cumsum(pc.utf8_length(some).to_numpy())) + 1
             found.append(ids)
             sizes.append(np.diff(ends, prepend=0))
-        sizes = np.concatenate(sizes)
-        bar = word == words.index("|").as_py()
-        ends = np.append(0, np.cumsum(np.where(bar, 0, sizes[word])))[1:][bar]
-        return _taken(np.concatenate(found), sizes, word[~bar]), np.diff(ends, prepend=0)
+        return np.concatenate(found), np.concatenate(sizes)
 
 
 def _taken(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from fieldsales.llm import tokens
 from fieldsales.llm.packing import first_fit_decreasing, pack
 from fieldsales.llm.tokens import WordEncoder, tokenizer_file
 from tests.llm.rows import documents, odd_texts
@@ -55,6 +56,28 @@ def test_plain_words_are_not_normalized_and_split_again(name):
     assert sorted(seen) == [" (odd", " d'été,"]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_seen_in_earlier_texts_are_not_encoded_again(name):
+    encoder, seen = WordEncoder(tokenizer_file(name)), []
+    encode = encoder.pieces.encode
+    encoder.pieces.encode = lambda pieces: seen.extend(pieces.to_pylist()) or encode(pieces)
+    for text in ("some red words", "some green words", "some red and green words"):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == whole_text_ids(tokenizer_file(name), text)
+    assert seen.count(" words") == seen.count(" green") == 1
+
+
+def test_only_the_most_used_pieces_are_kept(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_STRINGS", 8)
+    encoder = WordEncoder(TOKENIZER)
+    for i in range(20):
+        text = f"a usual word{i} and other{i} words{i}"
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == whole_text_ids(TOKENIZER, text)
+        assert len(encoder.pieces.strings) <= 8
+    assert " usual" in encoder.pieces.strings.to_pylist()
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(3).integers(1, 101, 300)
     sequence, offset = first_fit_decreasing(lengths, 100)
