@@ -71,23 +71,23 @@ def _month_name(index: str) -> F.Column:
     return F.date_format(F.make_date((F.col(index) / 12).cast("int"), (F.col(index) % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM")
 
 
-def _pair_months(lines: DataFrame, last: Column) -> tuple[DataFrame, object]:
-    """What each pair ordered in each month, as a stored table, and the maximum ``last`` over all dated lines.
-
-    Lines are read once and dealt out by pair once; whatever follows reads this far smaller table.
-    """
+def _pair_months(lines: DataFrame, last: Column) -> DataFrame:
+    """What each pair ordered in each month, with the maximum ``last`` of its lines.  Lines are dealt out by pair once."""
     dated = by_key(lines.where(F.col("order_date").isNotNull()), *PAIR)
     days = dated.groupBy(*PAIR, "order_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("order_value").alias("value"), last.alias("_last"))
-    months = days.groupBy(*PAIR, _month_index(F.col("order_date")).alias("_m")).agg(
+    return days.groupBy(*PAIR, _month_index(F.col("order_date")).alias("_m")).agg(
         F.count(F.lit(1)).alias("_days"),
         F.sum("lines").alias("_lines"),
         F.min_by("lines", "order_date").alias("_first_day_lines"),
         F.sum("value").alias("_value"),
         F.max("_last").alias("_last"),
     )
-    months = stored(months, "pair-months")
-    named = months.where(F.col("employee").isNotNull() & F.col("shop").isNotNull())
-    return named.drop("_last"), months.agg(F.max("_last")).first()[0]
+
+
+def _named(table: DataFrame) -> tuple[DataFrame, object]:
+    """The rows of a stored table with both names, and the maximum ``_last`` of all rows."""
+    named = table.where(F.col("employee").isNotNull() & F.col("shop").isNotNull())
+    return named.drop("_last"), table.agg(F.max("_last")).first()[0]
 
 
 def repeat_purchase_model(lines: DataFrame, window_months: int = 3, test_months: int = 12) -> ScoredModel:
@@ -100,30 +100,31 @@ def repeat_purchase_model(lines: DataFrame, window_months: int = 3, test_months:
     pair's first month: order days and lines in the first month, first-day
     lines, the shop's lines and employees with others so far.
     """
-    months, last_m = _pair_months(lines, F.max(_month_index(F.col("order_date"))))
-    # A pair's first month, with the months in which it ordered again.
-    first = F.min_by(F.struct("_days", "_lines", "_first_day_lines", "_value"), "_m")
-    pairs = months.groupBy(*PAIR).agg(F.min("_m").alias("_fm"), first.alias("_first"), F.sort_array(F.collect_set("_m")).alias("_months"))
+    months = _pair_months(lines, F.max(_month_index(F.col("order_date"))))
+    # One row for each pair, with its months in order: they lie in one task already.
+    first = F.min_by(F.struct("_days", "_first_day_lines", "_value"), "_m")
+    ordered = F.sort_array(F.collect_list(F.struct("_m", "_lines")))
+    pairs = months.groupBy(*PAIR).agg(first.alias("_first"), ordered.alias("_months"), F.max("_last").alias("_last"))
     pairs = pairs.select(
         *PAIR,
-        "_fm",
+        F.col("_months._m")[0].alias("_fm"),
         F.col("_first._days").alias("first_month_days"),
-        F.col("_first._lines").alias("first_month_lines"),
+        F.col("_months._lines")[0].alias("first_month_lines"),
         F.col("_first._first_day_lines").alias("first_day_lines"),
         F.log1p(F.greatest(F.col("_first._value"), F.lit(0)).cast("double")).alias("first_month_log_value"),
-        F.coalesce(F.get("_months", F.lit(1)) <= F.col("_fm") + window_months, F.lit(False)).alias("_repeat"),
-    )
-    pairs = stored(pairs, "new-pairs")
-    shop_months = months.groupBy("shop", "_m").agg(F.sum("_lines").alias("_lines"))
-    upto = Window.partitionBy("shop").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
-    shop_cum = shop_months.select("shop", F.col("_m").alias("_fm"), F.sum("_lines").over(upto).alias("_shop_lines"))
-    new_per_month = pairs.groupBy("shop", "_fm").agg(F.count(F.lit(1)).alias("_new"))
-    emp_cum = new_per_month.select(
-        "shop", "_fm", F.sum("_new").over(Window.partitionBy("shop").orderBy("_fm").rowsBetween(Window.unboundedPreceding, 0)).alias("_emps")
+        F.coalesce(F.get("_months._m", F.lit(1)) <= F.col("_months._m")[0] + window_months, F.lit(False)).alias("_repeat"),
+        F.col("_months._m").alias("_m"),
+        F.col("_months._lines").alias("_lines"),
+        "_last",
     )
+    pairs, last_m = _named(stored(pairs, "pair-months"))
+    # Pairs are dealt out by shop once.  A shop then has a row for each employee and month, however many lines those have.
+    in_shop = by_key(pairs, "shop").select(*(c for c in pairs.columns if c not in ("_m", "_lines")), F.explode(F.arrays_zip("_m", "_lines")).alias("_month"))
+    so_far = Window.partitionBy("shop").orderBy("_month._m").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     feats = (
-        pairs.join(shop_cum, ["shop", "_fm"], "left")
-        .join(emp_cum, ["shop", "_fm"], "left")
+        in_shop.withColumn("_shop_lines", F.sum("_month._lines").over(so_far))
+        .withColumn("_emps", F.count_if(F.col("_month._m") == F.col("_fm")).over(so_far))
+        .where(F.col("_month._m") == F.col("_fm"))
         .withColumn("other_employee_lines", (F.col("_shop_lines") - F.col("first_month_lines")).cast("double"))
         .withColumn("shop_employees", (F.col("_emps") - 1).cast("double"))
         .withColumn("label", F.when(F.col("_fm") + window_months <= F.lit(last_m), F.col("_repeat")))
@@ -159,7 +160,7 @@ def shop_churn_model(lines: DataFrame, shops: DataFrame, horizon: int = 3, train
     the last year, tenure, the pair's share of the shop's recent lines, and
     the shop's trade channel from the shop master (exact, unique name).
     """
-    pm, sure = _pair_months(lines, sure_order_date())
+    pm, sure = _named(stored(_pair_months(lines, sure_order_date()), "pair-months"))
     last_m = sure.year * 12 + sure.month - 1 if sure else None
     if last_m is None:
         empty = pm.select(*PAIR, F.lit(None).cast("string").alias("cutoff_month"), F.lit(None).cast("double").alias("churn_score")).limit(0)

@@ -83,6 +83,15 @@ def test_models_deal_lines_out_once_and_then_read_months(spark, monkeypatch, mod
     assert len(re.findall("Exchange hashpartitioning", seen["pair-months"])) == 1
 
 
+def test_new_pairs_are_dealt_out_by_shop_once_and_not_joined(spark, monkeypatch):
+    seen, stored = {}, models.stored
+    monkeypatch.setattr(models, "stored", lambda df, name: seen.update({name: plan(df)}) or stored(df, name))
+    row = (1, "a.csv", 1, "Ada", "Shop", dt.date(2024, 2, 1), Decimal(5), None, dt.datetime(2024, 3, 1))
+    models.repeat_purchase_model(spark.createDataFrame([row], LINES))
+    assert list(seen) == ["pair-months", "repeat-features"]
+    assert len(re.findall("Exchange hashpartitioning", seen["repeat-features"])) == 1 and "Join" not in seen["repeat-features"]
+
+
 def test_rows_are_dealt_to_more_tasks_as_their_files_grow(spark, tmp_dir, monkeypatch):
     spark.range(100_000).write.parquet(f"{tmp_dir}/a table")
     table = spark.read.parquet(f"{tmp_dir}/a table")
