@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.llm.tokens import token_count
+from fieldsales.llm.tokens import token_counts
 from fieldsales.session import stored
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -69,7 +69,8 @@ def commit_changes(changes: DataFrame, folder: str, batch: str, tokenizers: Sequ
         raise ValueError(f"a batch name has letters, digits, '.', '_' and '-' only: {batch!r}")
     if batch in _committed(changes.sparkSession, folder):
         return False
-    counts = F.array(*(F.struct(F.lit(tokenizer_version(t)).alias("tokenizer"), token_count(t)("text").alias("tokens")) for t in tokenizers))
+    versions = F.array(*(F.lit(tokenizer_version(t)) for t in tokenizers))
+    counts = F.arrays_zip(versions.alias("tokenizer"), token_counts(tokenizers)("text").alias("tokens"))
     counted = changes.select("source", "lang", "sign", F.explode(counts).alias("count"))
     summed = counted.groupBy("source", "lang", "count.tokenizer").agg(
         F.sum("sign").cast("bigint").alias("documents"), F.sum(F.col("sign") * F.col("count.tokens")).alias("tokens")

@@ -7,7 +7,7 @@ import os
 import re
 from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text encoded together, so that a word is encoded once for all of them.
 TEXT_BYTES = 8 << 20
+#: The same where tokens are only counted, beside a second tokenizer in the same Python worker.
+COUNTED_BYTES = 2 << 20
 #: Words encoded together; the library's result takes far more room than the ids.
 WORDS_AT_ONCE = 10_000
 #: Words that the merges see as one text.
@@ -118,15 +120,20 @@ class WordEncoder:
 
     def batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For runs of texts in order: the 32-bit ids of all of them, and where each text's ids end."""
-        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        at = 0
-        while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + TEXT_BYTES, "right")))
-            yield self.encode(texts.slice(at, end - at))
-            at = end
+        return map(self.encode, _runs(texts, TEXT_BYTES))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and where each text's ids end; a null text has none."""
+        every, sizes, word, ends = self._pieces(texts)
+        return _taken(every, sizes, word), ends
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has, without putting the ids of whole texts together."""
+        found = [np.diff(self._pieces(some)[3], prepend=0) for some in _runs(texts, COUNTED_BYTES)]
+        return np.concatenate([np.zeros(0, np.int64), *found])
+
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all known pieces, how many each has, the pieces of all texts in order, and where each text's ids end."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         # Pieces begin at a space or a new line.  The first of a text begins with neither.
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
@@ -151,7 +158,7 @@ class WordEncoder:
         every, sizes, place = self.pieces.find(pa.concat_arrays(spoken))
         word = place[word]
         ends = np.append(0, np.cumsum(sizes[word]))
-        return _taken(every, sizes, word), ends[np.cumsum(counts)]
+        return every, sizes, word, ends[np.cumsum(counts)]
 
     def _ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces and how many each has."""
@@ -198,6 +205,16 @@ class WordEncoder:
         return np.concatenate(found), np.concatenate(sizes)
 
 
+def _runs(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """The texts in order, as many at once as have ``most`` bytes together, or a single longer one."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
+        yield texts.slice(at, end - at)
+        at = end
+
+
 def _taken(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The ids of ``rows`` one after another, where ``ids`` holds ``sizes[i]`` ids for row ``i``."""
     begins, taken = np.cumsum(sizes) - sizes, [np.zeros(0, np.uint32)]
@@ -225,20 +242,23 @@ def rank_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_count(path: str):
-    """A function from a text column to its number of token ids (null text: 0).
+def token_counts(paths: Sequence[str]):
+    """A function from a text column to an array with its number of token ids for each tokenizer (null text: 0).
 
-    ``path`` is a file of the ``tokenizers`` library, or one of ranks (``.tiktoken``), which counts faster.
+    ``paths`` are files of the ``tokenizers`` library, or of ranks (``.tiktoken``), which count faster.  One Python
+    worker counts with all of them, so a task needs no more workers, and texts go to Python once, however many there are.
     """
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("array<bigint>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            if path.endswith(".tiktoken"):
-                encode = rank_encoding(path).encode_ordinary
-                yield pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
-            else:
-                sizes = [np.diff(ends, prepend=0) for _, ends in encoder(path).batches(texts)]
-                yield pa.array(np.concatenate(sizes) if sizes else [], pa.int64())
+            found = np.zeros((len(texts), len(paths)), np.int64)
+            for i, path in enumerate(paths):
+                if path.endswith(".tiktoken"):
+                    encode = rank_encoding(path).encode_ordinary
+                    found[:, i] = [len(encode(text.as_py() or "")) for text in texts]
+                else:
+                    found[:, i] = encoder(path).counts(texts)
+            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(paths), found.ravel())
 
     return count

@@ -50,6 +50,14 @@ def test_an_unfinished_write_and_a_second_one_do_not_count(spark, tmp_dir):
     assert [n for n, _ in totals(spark, tmp_dir).values()] == [2]
 
 
+def test_one_python_step_counts_with_all_tokenizers(spark, tmp_dir, monkeypatch):
+    docs = documents(spark, odd_texts()).withColumn("sign", F.lit(1))
+    seen, coalesce = [], type(docs).coalesce
+    monkeypatch.setattr(type(docs), "coalesce", lambda df, n: seen.append(df._jdf.queryExecution().executedPlan().toString()) or coalesce(df, n))
+    assert commit_changes(docs, tmp_dir, "all", FILES)
+    assert [plan.count("EvalPython") for plan in seen] == [1]
+
+
 def test_nothing_committed(spark, tmp_dir):
     assert token_totals(spark, tmp_dir).count() == 0
     commit_changes(documents(spark, []).withColumn("sign", F.lit(1)), tmp_dir, "none", FILES[:1])
