Share shop months between the compared reports (report_consistency_check)

Symptom: the check shuffled far more than it read, as every report table that it compares was worked out from the order lines again.
Evidence: on the 0.01 GB export the plan had 9 windows and 22 exchanges, with 70 MB of shuffle written and 126 MB read.
Fix: the plain report and both breakdowns now start from one stored table of shop months, and the dashboard is computed in the same query, so lines are dealt out by employee and shop once for both.
Effect: at 1 GB of input CPU 1902 -> 1284 s, shuffle 7.82 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.02 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 344 -> 218 MB; at 6 GB of input CPU 9418 -> 5215 s, shuffle 45.92 -> 27.98 GB, spill 0.00 -> 0.00 GB, read 14.72 -> 11.31 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2286 -> 1215 s, shuffle 7.27 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.97 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 349 -> 220 MB.

@@ -373,12 +373,13 @@ def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _stored_lines(spark, tables_dir, *SOLD, *FILE_ORDER)
+    months, dashboard = monthly.shop_months_and_report(lines, REPORT, DASHBOARD)
     return quality.report_consistency_check(
-        monthly.monthly_report(lines, REPORT),
-        monthly.monthly_report(lines, DASHBOARD),
+        stored(monthly.monthly_report(lines, REPORT, months), "monthly-report"),
+        dashboard,
         classify.first_order_dates(lines),
-        monthly.new_shop_breakdown(lines),
-        monthly.repeat_shop_breakdown(lines, REPORT),
+        monthly.new_shop_breakdown(lines, REPORT, months),
+        monthly.repeat_shop_breakdown(lines, REPORT, months),
     )
 
 

@@ -20,6 +20,7 @@ from fieldsales.operators.classify import FIRST_DATES_CTE as _FIRST
 from fieldsales.operators.classify import classified_shop_days, shop_days
 from fieldsales.operators.current import CURRENT_LINES_SQL as _CUR
 from fieldsales.profiles import Profile, resolve
+from fieldsales.session import stored
 
 MONTH_KEY = ("employee", "year_month")
 
@@ -35,7 +36,12 @@ REPORT_COLUMNS = (
 )
 
 
-def shop_months(lines: DataFrame, profile: Profile | str | None = None, keep_undated: bool | None = None) -> DataFrame:
+def shop_months(
+    lines: DataFrame,
+    profile: Profile | str | None = None,
+    keep_undated: bool | None = None,
+    shop_month_table: DataFrame | None = None,
+) -> DataFrame:
     """One row per employee, shop (null included) and month label.
 
     Columns: ``sales`` (all lines), ``is_new`` / ``is_repeat`` flags,
@@ -43,10 +49,15 @@ def shop_months(lines: DataFrame, profile: Profile | str | None = None, keep_und
     follows the profile: every line, or the first line per shop and day.
     Undated lines form the 'NaT' month when ``keep_undated`` (default: the
     profile's choice); they never change first dates.
+
+    ``shop_month_table`` is a stored result for the same lines and profile with
+    undated lines kept; the rows are then taken from it, not computed again.
     """
     p = resolve(profile)
     if keep_undated is None:
         keep_undated = p.undated == "bucket"
+    if shop_month_table is not None:
+        return shop_month_table if keep_undated else shop_month_table.where(F.col("year_month") != UNDATED_LABEL)
     first_per_day = p.repeat_lines == "first_per_day"
     days = classified_shop_days(shop_days(lines, with_first_line=first_per_day, dated_only=not keep_undated))
     repeat_day_value = F.col("first_value") if first_per_day else F.col("day_value")
@@ -71,12 +82,19 @@ def _monthly_from_shop_months(sm: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rows(lines: DataFrame, profile: Profile | str | None = None, keep_undated: bool | None = None) -> DataFrame:
+def monthly_rows(
+    lines: DataFrame,
+    profile: Profile | str | None = None,
+    keep_undated: bool | None = None,
+    shop_month_table: DataFrame | None = None,
+) -> DataFrame:
     """Monthly report rows, optionally with the 'NaT' row whatever the profile."""
-    return _monthly_from_shop_months(shop_months(lines, profile, keep_undated)).select(*REPORT_COLUMNS)
+    return _monthly_from_shop_months(shop_months(lines, profile, keep_undated, shop_month_table)).select(*REPORT_COLUMNS)
 
 
-def monthly_report(lines: DataFrame, profile: Profile | str | None = None) -> DataFrame:
+def monthly_report(
+    lines: DataFrame, profile: Profile | str | None = None, shop_month_table: DataFrame | None = None
+) -> DataFrame:
     """The flagship monthly report for every employee.
 
     One row per employee and month: distinct shops, sales, and the split into
@@ -85,7 +103,22 @@ def monthly_report(lines: DataFrame, profile: Profile | str | None = None) -> Da
     undated lines form a 'NaT' month and repeat value counts the first line
     per shop and day.
     """
-    return monthly_rows(lines, profile)
+    return monthly_rows(lines, profile, shop_month_table=shop_month_table)
+
+
+def shop_months_and_report(
+    lines: DataFrame, profile: Profile | str | None, compared: Profile | str
+) -> tuple[DataFrame, DataFrame]:
+    """Shop months of one profile with undated lines, and the monthly report of another without its repeat value.
+
+    They are stored as one table, so one query computes both.  With the plain profile's shop months, lines are then
+    dealt out by employee and shop only once; the dashboard's also need the lines' file order, for repeat value.
+    """
+    months = shop_months(lines, profile, keep_undated=True)
+    report = monthly_report(lines, compared).drop("repeated_order_value")
+    both = stored(months.unionByName(report, allowMissingColumns=True), "shop-months")
+    of_report = F.col("total_shops").isNotNull()
+    return both.where(~of_report).select(*months.columns), both.where(of_report).select(*report.columns)
 
 
 def monthly_active_shops(lines: DataFrame, profile: Profile | str | None = None) -> DataFrame:
@@ -110,8 +143,10 @@ def monthly_sales(lines: DataFrame, profile: Profile | str | None = None) -> Dat
     )
 
 
-def _dated_shop_months(lines: DataFrame, profile: Profile | str | None = None) -> DataFrame:
-    return shop_months(lines, profile, keep_undated=False)
+def _dated_shop_months(
+    lines: DataFrame, profile: Profile | str | None = None, shop_month_table: DataFrame | None = None
+) -> DataFrame:
+    return shop_months(lines, profile, keep_undated=False, shop_month_table=shop_month_table)
 
 
 def monthly_new_shops(lines: DataFrame) -> DataFrame:
@@ -138,17 +173,21 @@ def monthly_repeat_value(lines: DataFrame, profile: Profile | str | None = None)
     return sm.groupBy(*MONTH_KEY).agg(sum0("repeat_value").alias("repeated_order_value"))
 
 
-def new_shop_breakdown(lines: DataFrame, profile: Profile | str | None = None) -> DataFrame:
+def new_shop_breakdown(
+    lines: DataFrame, profile: Profile | str | None = None, shop_month_table: DataFrame | None = None
+) -> DataFrame:
     """New shops per employee and month with the value of their first-day lines."""
-    sm = _dated_shop_months(lines, profile).where(F.col("is_new"))
+    sm = _dated_shop_months(lines, profile, shop_month_table).where(F.col("is_new"))
     return sm.select(
         "employee", "year_month", "shop", F.coalesce("new_value", F.lit(0)).cast(SUM_TYPE).alias("total_order_value")
     )
 
 
-def repeat_shop_breakdown(lines: DataFrame, profile: Profile | str | None = None) -> DataFrame:
+def repeat_shop_breakdown(
+    lines: DataFrame, profile: Profile | str | None = None, shop_month_table: DataFrame | None = None
+) -> DataFrame:
     """Returning shops per employee and month with their repeat value, per the profile."""
-    sm = _dated_shop_months(lines, profile).where(F.col("is_repeat"))
+    sm = _dated_shop_months(lines, profile, shop_month_table).where(F.col("is_repeat"))
     return sm.select(
         "employee",
         "year_month",

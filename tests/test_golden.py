@@ -98,3 +98,15 @@ def test_report_laws_hold(lines):
         "shops_split": 0, "new_once": 0, "new_breakdown": 0, "repeat_breakdown": 0, "profiles_agree": 0,
     }
     quality.assert_consistent(checks)
+
+
+@pytest.mark.parametrize("profile, other", [(REPORT, DASHBOARD), (DASHBOARD, REPORT)])
+def test_stored_shop_months_give_the_same_reports(lines, profile, other):
+    months, compared = monthly.shop_months_and_report(lines, profile, other)
+    for operator in (monthly.monthly_report, monthly.new_shop_breakdown, monthly.repeat_shop_breakdown):
+        assert sorted(operator(lines, profile, months).collect()) == sorted(operator(lines, profile).collect())
+    assert sorted(compared.collect()) == sorted(monthly.monthly_report(lines, other).drop("repeated_order_value").collect())
+
+
+def test_no_lines_give_no_shop_months(lines):
+    assert all(table.isEmpty() for table in monthly.shop_months_and_report(lines.limit(0), REPORT, DASHBOARD))

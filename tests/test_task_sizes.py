@@ -8,7 +8,7 @@ import pytest
 
 from fieldsales.columns import LINE_COLUMNS
 from fieldsales import session
-from fieldsales.operators import current, models
+from fieldsales.operators import current, models, monthly
 from fieldsales.operators.monthly import monthly_report
 from fieldsales.plans import publish, refresh
 from fieldsales.sources import csv_exports
@@ -39,6 +39,22 @@ def test_the_monthly_report_deals_lines_out_by_pair_once(spark):
     assert [len(keys.split(", ")) - 1 for keys in re.findall(r"hashpartitioning\((.*?)\), ", report)] == [2, 2]
 
 
+def test_reports_that_are_compared_deal_lines_out_by_pair_once(spark, tmp_dir, monkeypatch):
+    seen, stored = {}, monthly.stored
+
+    def noted(df, name):
+        seen[name] = df
+        return stored(df, name)
+
+    monkeypatch.setattr(monthly, "stored", noted)
+    row = (1, "a.csv", 1, "Ada", "Shop", dt.date(2024, 2, 1), Decimal(5), None, dt.datetime(2024, 3, 1))
+    spark.createDataFrame([row], LINES).write.parquet(f"{tmp_dir}/lines")
+    monthly.shop_months_and_report(spark.read.parquet(f"{tmp_dir}/lines"), "report", "dashboard")
+    seen["shop-months"].collect()
+    final = plan(seen["shop-months"]).split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_NUM", final)) == 1 and "ReusedExchange" in final
+
+
 def test_typed_items_are_dealt_out_by_order(spark):
     tables = ("order_id int, seller_id int, amount double", "order_id int, shop_id int, ordered_at date", "shop_id int, shop string", "seller_id int, team_id int", "team_id int, employee string")
     assert re.search(r"hashpartitioning\(order_id#\d+, \d+\), REPARTITION_BY_NUM", plan(typed_order_lines(*(spark.createDataFrame([], t) for t in tables))))
