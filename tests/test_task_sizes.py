@@ -73,6 +73,8 @@ def test_csv_tables_share_one_computation(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(publish, "in_report_order", lambda table: seen.append(plan(table)) or write(table))
     publish.csv_sales_reports(spark.createDataFrame([], LINES), f"{tmp_dir}/report")
     assert len(seen) == 6 and not any("Window" in p for p in seen)
+    # Only KPIs are still added up; monthly rows are read as stored.
+    assert sum("Aggregate" in p for p in seen) == 1
 
 
 def test_csv_records_are_stored_as_they_are_read(spark, tmp_dir, monkeypatch):
