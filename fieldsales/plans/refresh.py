@@ -122,7 +122,10 @@ def _apply_to_table(spark: SparkSession, store: str, table: DerivedTable, batch:
     touched = stored(changed.select(*keys).where(F.col(keys[0]).isNotNull()).distinct(), "touched-keys")
 
     # Versions are merged before lines are chosen by key, so that a line that moved away is not counted.
-    lines = current_order_lines(versions.drop(storage.BATCH))
+    # The store's first batch was merged when it was written.
+    lines = versions.drop(storage.BATCH)
+    if storage.read_batches(spark, f"{store}/{LINES}", batch - 1) is not None:
+        lines = current_order_lines(lines)
     recomputed = table.compute(lines.join(touched, keys, "left_semi")).checkpoint()
     if table.events is not None:
         before = recomputed.limit(0) if previous is None else previous.join(touched, keys, "left_semi")

@@ -68,6 +68,16 @@ def test_a_refresh_merges_lines_without_joining_their_versions(spark, tmp_dir):
     assert len(re.findall(r"(?:HashJoin|MergeJoin)", seen[0])) == 1
 
 
+def test_a_refresh_merges_a_first_batch_only_once(spark, tmp_dir):
+    merged = []
+    table = refresh.DerivedTable("noted", ["employee"], lambda lines: merged.append(plan(lines)) or monthly_report(lines, "report"))
+    for batch, value in enumerate(("5", "7")):
+        row = (1, "a.csv", 1, "Ada", "Shop", "01-02-2024", value, None, dt.datetime(2024, 2, 1 + batch))
+        refresh.apply_batch(spark, tmp_dir, spark.createDataFrame([row, row], RAW), batch, [table])
+        assert [int(r["total_sales"]) for r in refresh.read_current(spark, tmp_dir, table).collect()] == [int(value)]
+    assert ["hashpartitioning(line_id" in p for p in merged] == [False, True]
+
+
 def test_csv_tables_share_one_computation(spark, tmp_dir, monkeypatch):
     seen, write = [], publish.in_report_order
     monkeypatch.setattr(publish, "in_report_order", lambda table: seen.append(plan(table)) or write(table))
